@@ -33,15 +33,18 @@ def association_rules(
         "itemset",
         "support_count",
         F.explode(
-            F.sequence(F.lit(1).cast("bigint"), F.shiftleft(F.lit(1).cast("bigint"), F.size("itemset")) - 2)
+            F.sequence(F.lit(1).cast("bigint"), F.pow(F.lit(2), F.size("itemset")).cast("bigint") - 2)
         ).alias("mask"),
     )
 
+    def bit(i):
+        return F.col("mask").bitwiseAND(F.pow(F.lit(2), i).cast("bigint"))
+
     def in_mask(x, i):
-        return F.shiftright(F.col("mask"), i).bitwiseAND(1) == 1
+        return bit(i) != 0
 
     def out_mask(x, i):
-        return F.shiftright(F.col("mask"), i).bitwiseAND(1) == 0
+        return bit(i) == 0
 
     candidates = masks.select(
         *keys,

@@ -12,6 +12,7 @@ from cohortmine.sources.sinks import (
 from cohortmine.sources.tables import TABLES, load_table, register_views, table_path
 from cohortmine.sources.text import (
     Parsed,
+    basket_line_stats,
     classify_expression_lines,
     classify_patient_lines,
     expression_line_audit,
@@ -26,6 +27,7 @@ __all__ = [
     "TABLES",
     "Parsed",
     "basket_line",
+    "basket_line_stats",
     "classify_expression_lines",
     "classify_patient_lines",
     "expression_line_audit",

@@ -156,6 +156,15 @@ def _tokens(line: Column, separators: str) -> Column:
     return F.filter(F.split(line, separators, -1), lambda t: t != "")
 
 
+def _tag_basket_lines(lines: DataFrame) -> DataFrame:
+    tokens = _tokens(F.col("line"), "[ \t]+")
+    values = F.transform(tokens, lambda t: decimal_int(t, signed=True))
+    tagged = lines.select(*LINE_KEYS, "line", tokens.alias("tokens"), values.alias("values")).where(
+        F.size("tokens") > 0
+    )
+    return tagged.withColumn("bad", F.exists("values", lambda v: v.isNull()))
+
+
 def parse_basket_lines(lines: DataFrame) -> Parsed:
     """One canonical integer basket per non-blank transaction line.
 
@@ -163,21 +172,29 @@ def parse_basket_lines(lines: DataFrame) -> Parsed:
     that is not a decimal integer (or overflows INT) goes to quarantine.
     Identical lines stay separate baskets.
     """
-    tokens = _tokens(F.col("line"), "[ \t]+")
-    values = F.transform(tokens, lambda t: decimal_int(t, signed=True))
-    tagged = lines.select(*LINE_KEYS, "line", tokens.alias("tokens"), values.alias("values")).where(
-        F.size("tokens") > 0
-    )
-    bad = F.exists("values", lambda v: v.isNull())
-    rows = tagged.where(~bad).select(
+    tagged = _tag_basket_lines(lines)
+    rows = tagged.where(~F.col("bad")).select(
         *LINE_KEYS, F.array_sort(F.array_distinct("values")).alias("items")
     )
-    quarantine = tagged.where(bad).select(
+    quarantine = tagged.where(F.col("bad")).select(
         *LINE_KEYS, "line", F.lit("non_integer_token").alias("reason")
     )
     return Parsed(rows, quarantine)
 
 
+def basket_line_stats(lines: DataFrame) -> DataFrame:
+    """One row: baskets read, item id range (largest item + 1, or 0) and quarantined lines."""
+    tagged = _tag_basket_lines(lines)
+    good = ~F.col("bad")
+    return tagged.agg(
+        F.count(F.when(good, 1)).alias("n_baskets"),
+        F.coalesce(
+            F.max(F.when(good, F.array_max("values"))).cast("bigint") + 1, F.lit(0).cast("bigint")
+        ).alias("id_range"),
+        F.count(F.when(F.col("bad"), 1)).alias("n_quarantined"),
+    )
+
+
 def parse_text_baskets(lines: DataFrame) -> DataFrame:
     """One basket of text items per non-blank line, split on runs of white space."""
     tokens = _tokens(F.col("line"), r"\s+")
