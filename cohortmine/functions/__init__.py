@@ -11,6 +11,7 @@ from cohortmine.functions.columns import (
     is_strong,
     java_fields,
     names_cancer,
+    row_count,
     strong_flag,
     trim_ws,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "is_strong",
     "java_fields",
     "names_cancer",
+    "row_count",
     "strong_flag",
     "trim_ws",
 ]

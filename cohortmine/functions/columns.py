@@ -91,6 +91,11 @@ def decimal_int(text: str | Column, signed: bool = False) -> Column:
     return F.when(ok, t.try_cast("int"))
 
 
+def row_count() -> Column:
+    """``count(1)``: the number of rows of a group."""
+    return F.count(F.lit(1))
+
+
 def canonical_items(items: str | Column) -> Column:
     """The distinct non-null elements of an array, ascending."""
     return F.array_sort(F.array_distinct(F.filter(_col(items), lambda x: x.isNotNull())))

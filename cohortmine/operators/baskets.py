@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import canonical_items
+from cohortmine.functions.columns import canonical_items, row_count
 
-N = F.count(F.lit(1))
 
 
 def validate_support(min_support: float, name: str = "min_support") -> float:
@@ -72,7 +71,7 @@ def item_counts(tx: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return (
         tx.select(*keys, F.explode("items").alias("item"))
         .groupBy(*keys, "item")
-        .agg(N.alias("support_count"))
+        .agg(row_count().alias("support_count"))
     )
 
 
@@ -117,7 +116,7 @@ def item_combinations(tx: DataFrame, k: int) -> DataFrame:
     rows = tx.select(F.array().cast(tx.schema["items"].dataType).alias("itemset"), F.col("items").alias("rest"))
     for _ in range(k):
         rows = _extend(rows)
-    return rows.groupBy("itemset").agg(N.alias("n_baskets"))
+    return rows.groupBy("itemset").agg(row_count().alias("n_baskets"))
 
 
 def pair_counts(tx: DataFrame, a: str = "item_a", b: str = "item_b", count: str = "n_baskets") -> DataFrame:
@@ -132,7 +131,7 @@ def pair_counts(tx: DataFrame, a: str = "item_a", b: str = "item_b", count: str
         F.col("first").alias(a),
         F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias(b),
     )
-    return pairs.groupBy(a, b).agg(N.alias(count))
+    return pairs.groupBy(a, b).agg(row_count().alias(count))
 
 
 def gene_target_support(baskets: DataFrame, genes: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def gene_target_support(baskets: DataFrame, genes: DataFrame) -> DataFrame:
             "left_semi",
         )
         .groupBy("gene_id")
-        .agg(N.alias("support_count"))
+        .agg(row_count().alias("support_count"))
     )
     support = (
         F.lit(None).cast("double") if n == 0 else F.col("support_count") / F.lit(n)

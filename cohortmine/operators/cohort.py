@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import (
+    row_count,
     CANCERS,
     STRONG_THRESHOLD,
     decimal_int,
@@ -21,7 +22,6 @@ from cohortmine.functions.columns import (
     strong_flag,
 )
 
-N = F.count(F.lit(1))
 
 
 def strong_expression(expression: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
@@ -71,8 +71,8 @@ def count_pairs_by_disease(
     sides are first reduced to one row per key, so the join is one-to-few and
     no raw measurement crosses the network.
     """
-    per_patient = rows.groupBy("patient_id", *by).agg(N.alias("n"))
-    per_diagnosis = diagnoses.groupBy("patient_id", "disease").agg(N.alias("m"))
+    per_patient = rows.groupBy("patient_id", *by).agg(row_count().alias("n"))
+    per_diagnosis = diagnoses.groupBy("patient_id", "disease").agg(row_count().alias("m"))
     return (
         per_patient.join(per_diagnosis, "patient_id")
         .groupBy("disease", *by)
@@ -93,7 +93,7 @@ def distinct_patients_by_disease(patient_ids: DataFrame, diagnoses: DataFrame) -
         .distinct()
         .join(ids, "patient_id", "left_semi")
         .groupBy("disease")
-        .agg(N.alias("n_patients"))
+        .agg(row_count().alias("n_patients"))
     )
 
 
@@ -112,7 +112,7 @@ def cohort_sizes(
         .join(measured, "patient_id", "left")
         .groupBy("disease")
         .agg(
-            N.alias("n_patients"),
+            row_count().alias("n_patients"),
             F.count("has_strong").alias("n_measured"),
             F.count(F.when(F.col("has_strong"), 1)).alias("n_with_basket"),
         )
@@ -123,11 +123,11 @@ def disease_gene_carrier_share(strong: DataFrame, diagnoses: DataFrame) -> DataF
     """Per disease and gene: distinct strong carriers, group size and their ratio."""
     carriers = strong.select("patient_id", "gene_id").distinct()
     diag = diagnoses.select("patient_id", "disease").distinct()
-    group_sizes = diag.groupBy("disease").agg(N.alias("n_patients"))
+    group_sizes = diag.groupBy("disease").agg(row_count().alias("n_patients"))
     return (
         carriers.join(diag, "patient_id")
         .groupBy("disease", "gene_id")
-        .agg(N.alias("n_carriers"))
+        .agg(row_count().alias("n_carriers"))
         .join(group_sizes, "disease")
         .select(
             "disease",

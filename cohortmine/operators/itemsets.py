@@ -31,11 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortmine.functions.columns import canonical_items
+from cohortmine.functions.columns import canonical_items, row_count
 from cohortmine.operators.baskets import _extend, validate_support
 from cohortmine.session import materialize
 
-N = F.count(F.lit(1))
 
 # Largest lookup table broadcast to every task without further checks.
 BROADCAST_ROWS = 200_000
@@ -95,7 +94,7 @@ def mine_itemsets(
         tx.select(*keys, F.col(items).alias("items")).withColumn("tid", F.monotonically_increasing_id())
     )
     if keys:
-        group_sizes = materialize(base.groupBy(*keys).agg(N.alias("n")))
+        group_sizes = materialize(base.groupBy(*keys).agg(row_count().alias("n")))
         n_groups = group_sizes.count()
         n_total = group_sizes.agg(F.sum("n")).first()[0] or 0
     else:
@@ -119,7 +118,7 @@ def mine_itemsets(
     # Level 1: item counts, then prune every basket to its frequent items.
     occ = base.select(*keys, "tid", F.explode("items").alias("item"))
     f1 = materialize(
-        frequent(occ.groupBy(*keys, "item").agg(N.alias("support_count")), 1)
+        frequent(occ.groupBy(*keys, "item").agg(row_count().alias("support_count")), 1)
     )
     n_f1 = f1.count()
     levels = [
@@ -140,7 +139,7 @@ def mine_itemsets(
         while max_size is None or size < max_size:
             size += 1
             rows = materialize(_extend(rows, keys))
-            counts = rows.groupBy(*keys, "itemset").agg(N.alias("support_count"))
+            counts = rows.groupBy(*keys, "itemset").agg(row_count().alias("support_count"))
             fk = materialize(frequent(counts, size))
             n_fk = fk.count()
             if n_fk == 0:
@@ -217,7 +216,7 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
         )
         found.append(
             rows.groupBy("itemset")
-            .agg(N.alias("support_count"))
+            .agg(row_count().alias("support_count"))
             .join(queries.where(F.size("itemset") == k), "itemset", "left_semi")
         )
         rows = rows.where(F.size("rest") > 0)
@@ -255,7 +254,7 @@ def extend_itemsets(itemsets: DataFrame, prune: bool = True, itemset: str = "ite
         F.array_sort(F.concat(F.col("l.common"), F.array(F.col("l.item"), F.col("r.item")))).alias("itemset"),
         F.col("l.k").alias("k"),
     )
-    grouped = unions.groupBy("itemset", "k").agg(N.alias("n_pairs"))
+    grouped = unions.groupBy("itemset", "k").agg(row_count().alias("n_pairs"))
     if prune:
         grouped = grouped.where(F.col("n_pairs") == F.col("k") * (F.col("k") + 1) / 2)
     return grouped.select("itemset")

@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, strong_flag
+from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, strong_flag, row_count
 
-N = F.count(F.lit(1))
 EXPRESSION_COLUMNS = ["patient_id", "gene_id", "expression_value", "measured_at", "received_at"]
 
 
@@ -27,7 +26,7 @@ def duplicate_rows(expression: DataFrame) -> DataFrame:
     """Groups of identical rows with at least two copies, with the group size."""
     return (
         expression.groupBy(*EXPRESSION_COLUMNS)
-        .agg(N.alias("n_copies"))
+        .agg(row_count().alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )
 
@@ -39,7 +38,7 @@ def orphans(expression: DataFrame, patients: DataFrame) -> DataFrame:
     summary meets the registry in the anti-join.
     """
     per_patient = expression.groupBy("patient_id").agg(
-        N.alias("n_rows"),
+        row_count().alias("n_rows"),
         F.min("measured_at").alias("first_measured_at"),
         F.max("measured_at").alias("last_measured_at"),
     )
@@ -48,7 +47,7 @@ def orphans(expression: DataFrame, patients: DataFrame) -> DataFrame:
 
 def unknown_gene_ids(expression: DataFrame, genes: DataFrame) -> DataFrame:
     """Gene ids not written exactly as a panel id, with the panel id they may mean."""
-    per_id = expression.groupBy("gene_id").agg(N.alias("n_rows"))
+    per_id = expression.groupBy("gene_id").agg(row_count().alias("n_rows"))
     panel = genes.select(F.col("gene_id").alias("panel_id"))
     exact = panel.select(F.col("panel_id").cast("string").alias("gene_id"))
     unknown = per_id.join(exact, "gene_id", "left_anti").withColumn("value", decimal_int("gene_id"))
@@ -65,7 +64,7 @@ def repeated_measurements(expression: DataFrame, threshold: float = STRONG_THRES
     value = F.col("expression_value")
     usable = F.when(~F.isnan(value), value)
     per_run = expression.groupBy("patient_id", "gene_id", "measured_at").agg(
-        N.alias("n"),
+        row_count().alias("n"),
         F.min(usable).alias("lo"),
         F.max(usable).alias("hi"),
         F.count(F.when(strong_flag(value, threshold), 1)).alias("s"),
@@ -103,7 +102,7 @@ def gene_strong_rates(expression: DataFrame, threshold: float = STRONG_THRESHOLD
     )
     return (
         per_patient.groupBy("gene_id")
-        .agg(N.alias("n_patients"), F.count(F.when(F.col("strong"), 1)).alias("n_strong"))
+        .agg(row_count().alias("n_patients"), F.count(F.when(F.col("strong"), 1)).alias("n_strong"))
         .select(
             "gene_id",
             "n_patients",
@@ -125,7 +124,7 @@ def value_quantiles(expression: DataFrame, accuracy: int = 1000) -> DataFrame:
     return (
         expression.where(value.isNotNull() & ~F.isnan(value))
         .groupBy("gene_id")
-        .agg(N.alias("n_values"), q.alias("q"))
+        .agg(row_count().alias("n_values"), q.alias("q"))
         .select(
             "gene_id",
             "n_values",

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-N = F.count(F.lit(1))
+from cohortmine.functions.columns import row_count
+
 
 
 def itemsets_by_support(itemsets: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def level_summary(itemsets: DataFrame, n_baskets: int, min_support: float) -> Da
 
     The rounded threshold is informational; the cut-off is the exact ratio.
     """
-    per_size = itemsets.groupBy("size").agg(N.alias("n_itemsets"))
-    total = itemsets.agg(N.alias("n_itemsets")).select(F.lit(None).cast("int").alias("size"), "n_itemsets")
+    per_size = itemsets.groupBy("size").agg(row_count().alias("n_itemsets"))
+    total = itemsets.agg(row_count().alias("n_itemsets")).select(F.lit(None).cast("int").alias("size"), "n_itemsets")
     rounded = F.round(F.lit(float(n_baskets)) * F.lit(float(min_support)), 0).cast("bigint")
     return (
         per_size.select(F.col("size").cast("int"), "n_itemsets")
@@ -62,7 +63,7 @@ def support_sweep(itemsets: DataFrame, supports: tuple[float, ...]) -> DataFrame
         parts.append(
             itemsets.where(F.col("support") >= F.lit(float(s)))
             .groupBy("size")
-            .agg(N.alias("n_itemsets"), F.max("support_count").alias("max_support_count"))
+            .agg(row_count().alias("n_itemsets"), F.max("support_count").alias("max_support_count"))
             .select(F.lit(float(s)).alias("min_support"), "size", "n_itemsets", "max_support_count")
         )
     out = parts[0]

@@ -148,3 +148,123 @@ def basket_text_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = write_table(lines, f"{out}/table")
     write_lines(table.select(F.col("line").alias("value")), f"{out}/transactions")
     return table
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the tables registered as views).  The
+# itemset queries enumerate subsets of each basket restricted to its frequent
+# items (every item of a frequent set is frequent, so counts are unchanged).
+
+_TX = """
+tx AS (SELECT row_number() OVER () AS tid, list_distinct(items) AS items FROM baskets WHERE items IS NOT NULL),
+n AS (SELECT count(*) AS n FROM tx),
+occ AS (SELECT tid, unnest(items) AS item FROM tx)"""
+
+
+def _subsets_sql(min_support: float, max_size: int) -> str:
+    return f"""WITH RECURSIVE {_TX},
+f1 AS (SELECT item FROM occ GROUP BY item HAVING count(*) / (SELECT n FROM n) >= {min_support}),
+bi AS (SELECT tid, item FROM occ WHERE item IN (SELECT item FROM f1)),
+sub(tid, itemset, last_item) AS (
+  SELECT tid, [item], item FROM bi
+  UNION ALL
+  SELECT s.tid, list_append(s.itemset, b.item), b.item
+  FROM sub s JOIN bi b ON b.tid = s.tid AND b.item > s.last_item
+  WHERE len(s.itemset) < {max_size}),
+counted AS (
+  SELECT itemset, CAST(len(itemset) AS INTEGER) AS size, count(*) AS support_count,
+         count(*) / (SELECT n FROM n) AS support
+  FROM sub GROUP BY itemset)"""
+
+
+CANONICAL_BASKETS_SQL = """
+SELECT basket_id, list_sort(list_distinct(items)) AS items, CAST(len(list_distinct(items)) AS INTEGER) AS n_items
+FROM baskets WHERE items IS NOT NULL
+"""
+
+BASKET_STATS_SQL = """
+SELECT (SELECT count(*) FROM baskets WHERE items IS NOT NULL) AS n_baskets,
+       coalesce(max(item) + 1, 0) AS id_range,
+       count(DISTINCT item) AS n_distinct_items
+FROM (SELECT unnest(items) AS item FROM baskets WHERE items IS NOT NULL)
+"""
+
+FREQUENT_ITEMS_SQL = "WITH" + _TX + """
+SELECT item, count(*) AS support_count, count(*) / (SELECT n FROM n) AS support
+FROM occ GROUP BY item HAVING count(*) / (SELECT n FROM n) >= 0.3
+"""
+
+PAIR_COUNTS_SQL = "WITH" + _TX + """
+SELECT a.item AS item_a, b.item AS item_b, count(*) AS n_baskets
+FROM occ a JOIN occ b ON a.tid = b.tid AND a.item < b.item
+GROUP BY a.item, b.item
+"""
+
+BASKET_TEXT_EXPORT_SQL = """
+SELECT basket_id, array_to_string(list_sort(list_distinct(items)), ' ') AS line
+FROM baskets WHERE items IS NOT NULL
+"""
+
+FREQUENT_ITEMSETS_SQL = _subsets_sql(0.3, 10) + """
+SELECT * FROM counted WHERE support >= 0.3
+"""
+
+FREQUENT_ITEMSETS_STRICT_SQL = _subsets_sql(0.3, 11) + """
+SELECT * FROM counted WHERE support > 0.3 OR (size = 1 AND support >= 0.3)
+"""
+
+ALL_FREQUENT_ITEMSETS_SQL = _subsets_sql(0.3, 1000) + """
+SELECT * FROM counted WHERE support >= 0.3
+"""
+
+ITEMSET_LEVEL_SUMMARY_SQL = _subsets_sql(0.3, 10) + """
+, f AS (SELECT * FROM counted WHERE support >= 0.3)
+SELECT size, count(*) AS n_itemsets, (SELECT n FROM n) AS n_baskets,
+       CAST(round((SELECT n FROM n) * 0.3) AS BIGINT) AS rounded_threshold
+FROM f GROUP BY size
+UNION ALL
+SELECT NULL, (SELECT count(*) FROM f), (SELECT n FROM n), CAST(round((SELECT n FROM n) * 0.3) AS BIGINT)
+"""
+
+SUPPORT_SWEEP_SQL = _subsets_sql(0.05, 3) + """
+, levels AS (SELECT unnest([0.3, 0.1, 0.05]) AS min_support)
+SELECT CAST(l.min_support AS DOUBLE) AS min_support, c.size, count(*) AS n_itemsets,
+       max(c.support_count) AS max_support_count
+FROM counted c JOIN levels l ON c.support >= l.min_support
+GROUP BY l.min_support, c.size
+"""
+
+ITEMSETS_BY_SUPPORT_SQL = _subsets_sql(0.3, 10) + """
+, f AS (SELECT * FROM counted WHERE support >= 0.3),
+g AS (SELECT support_count, list(itemset ORDER BY size, itemset) AS itemsets FROM f GROUP BY support_count)
+SELECT support_count, itemsets, flatten(itemsets) AS items FROM g ORDER BY support_count DESC
+"""
+
+ASSOCIATION_RULES_SQL = _subsets_sql(0.3, 10) + """
+, f AS (SELECT * FROM counted WHERE support >= 0.3)
+SELECT a.itemset AS antecedent, list_filter(i.itemset, lambda x: NOT list_contains(a.itemset, x)) AS consequent,
+       i.support_count, i.support_count / a.support_count AS confidence
+FROM f i JOIN f a ON a.size < i.size AND list_has_all(i.itemset, a.itemset)
+WHERE i.size >= 2 AND i.support_count / a.support_count > 0.5
+"""
+
+_F2 = """WITH""" + _TX + """,
+f2 AS (
+  SELECT [a.item, b.item] AS itemset, a.item AS x, b.item AS y
+  FROM occ a JOIN occ b ON a.tid = b.tid AND a.item < b.item
+  GROUP BY a.item, b.item HAVING count(*) / (SELECT n FROM n) >= 0.05),
+edges AS (SELECT x AS u, y AS v FROM f2 UNION ALL SELECT y, x FROM f2),
+wedges AS (
+  SELECT DISTINCT list_sort([e1.u, e1.v, e2.v]) AS itemset
+  FROM edges e1 JOIN edges e2 ON e1.u = e2.u AND e1.v < e2.v)"""
+
+CANDIDATE_ITEMSETS_UNPRUNED_SQL = _F2 + """
+SELECT itemset FROM wedges
+"""
+
+CANDIDATE_ITEMSETS_SQL = _F2 + """
+SELECT w.itemset FROM wedges w
+WHERE [w.itemset[1], w.itemset[2]] IN (SELECT itemset FROM f2)
+  AND [w.itemset[1], w.itemset[3]] IN (SELECT itemset FROM f2)
+  AND [w.itemset[2], w.itemset[3]] IN (SELECT itemset FROM f2)
+"""

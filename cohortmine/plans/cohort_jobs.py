@@ -150,3 +150,116 @@ def gene_target_support(spark: SparkSession, data_dir: str) -> DataFrame:
     expression, patients = _inputs(spark, data_dir)
     genes = load_table(spark, data_dir, "genes")
     return _gene_target_support(gene_baskets(expression, patients), genes)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the tables registered as views).  Each
+# constant states what the job of the same name returns; the tests compare.
+
+_DIAGNOSES = """
+diagnoses AS (
+  SELECT patient_id, disease
+  FROM (SELECT patient_id, unnest(string_split(diseases, ' ')) AS disease FROM patients)
+  WHERE disease LIKE '%prostate-cancer%' OR disease LIKE '%breast-cancer%'
+     OR disease LIKE '%pancreatic-cancer%' OR disease LIKE '%leukemia%' OR disease LIKE '%lymphoma%'
+),
+strong AS (
+  SELECT * FROM expression WHERE expression_value > 1250000 AND NOT isnan(expression_value)
+)"""
+
+STRONG_EXPRESSION_SQL = """
+SELECT patient_id, gene_id FROM expression
+WHERE expression_value > 1250000 AND NOT isnan(expression_value)
+"""
+
+GENE42_CARRIERS_SQL = """
+SELECT patient_id, measured_at FROM expression
+WHERE gene_id = '42' AND expression_value > 1250000 AND NOT isnan(expression_value)
+"""
+
+COHORT_PATIENTS_SQL = """
+SELECT patient_id, diseases FROM patients
+WHERE diseases LIKE '%prostate-cancer%' OR diseases LIKE '%breast-cancer%'
+   OR diseases LIKE '%pancreatic-cancer%' OR diseases LIKE '%leukemia%' OR diseases LIKE '%lymphoma%'
+"""
+
+CANCER_DIAGNOSES_SQL = "WITH" + _DIAGNOSES + " SELECT patient_id, disease FROM diagnoses"
+
+DIAGNOSIS_STRONG_JOIN_SQL = "WITH" + _DIAGNOSES + """
+SELECT s.patient_id, s.gene_id, d.disease FROM strong s JOIN diagnoses d ON s.patient_id = d.patient_id
+"""
+
+DISEASE_STRONG_ROW_COUNTS_SQL = "WITH" + _DIAGNOSES + """
+SELECT d.disease, count(*) AS n_rows
+FROM strong s JOIN diagnoses d ON s.patient_id = d.patient_id
+GROUP BY d.disease ORDER BY n_rows DESC, d.disease
+"""
+
+DISEASE_GENE_STRONG_COUNTS_SQL = "WITH" + _DIAGNOSES + """
+SELECT d.disease, s.gene_id, count(*) AS n_rows
+FROM strong s JOIN diagnoses d ON s.patient_id = d.patient_id
+GROUP BY d.disease, s.gene_id
+"""
+
+CANCER_GENE42_COUNTS_SQL = "WITH" + _DIAGNOSES + """
+SELECT d.disease, count(*) AS n_rows
+FROM strong s JOIN diagnoses d ON s.patient_id = d.patient_id
+WHERE s.gene_id = '42'
+GROUP BY d.disease ORDER BY n_rows DESC, d.disease
+"""
+
+CANCER_GENE42_PATIENTS_SQL = "WITH" + _DIAGNOSES + """
+SELECT d.disease, count(DISTINCT s.patient_id) AS n_patients
+FROM strong s JOIN diagnoses d ON s.patient_id = d.patient_id
+WHERE s.gene_id = '42'
+GROUP BY d.disease ORDER BY n_patients DESC, d.disease
+"""
+
+COHORT_SIZES_SQL = "WITH" + _DIAGNOSES + """
+, pd AS (SELECT DISTINCT patient_id, disease FROM diagnoses)
+SELECT disease,
+       count(*) AS n_patients,
+       count(*) FILTER (WHERE patient_id IN (SELECT patient_id FROM expression)) AS n_measured,
+       count(*) FILTER (WHERE patient_id IN (SELECT patient_id FROM strong)) AS n_with_basket
+FROM pd GROUP BY disease
+"""
+
+DISEASE_GENE_CARRIER_SHARE_SQL = "WITH" + _DIAGNOSES + """
+, pd AS (SELECT DISTINCT patient_id, disease FROM diagnoses),
+sizes AS (SELECT disease, count(*) AS n_patients FROM pd GROUP BY disease),
+carriers AS (
+  SELECT pd.disease, s.gene_id, count(DISTINCT s.patient_id) AS n_carriers
+  FROM strong s JOIN pd ON s.patient_id = pd.patient_id GROUP BY pd.disease, s.gene_id)
+SELECT c.disease, c.gene_id, c.n_carriers, z.n_patients, c.n_carriers / z.n_patients AS share
+FROM carriers c JOIN sizes z ON c.disease = z.disease
+"""
+
+PATIENT_GENE_BASKETS_SQL = "WITH" + _DIAGNOSES + """
+SELECT patient_id, list_sort(list(DISTINCT CAST(gene_id AS INTEGER))) AS genes
+FROM strong
+WHERE regexp_full_match(gene_id, '[0-9]+') AND patient_id IN (SELECT patient_id FROM diagnoses)
+GROUP BY patient_id
+"""
+
+GENE_PAIR_COUNTS_SQL = "WITH" + _DIAGNOSES + """
+, pg AS (
+  SELECT DISTINCT patient_id, CAST(gene_id AS INTEGER) AS gene FROM strong
+  WHERE regexp_full_match(gene_id, '[0-9]+') AND patient_id IN (SELECT patient_id FROM diagnoses))
+SELECT a.gene AS gene_a, b.gene AS gene_b, count(*) AS n_patients
+FROM pg a JOIN pg b ON a.patient_id = b.patient_id AND a.gene < b.gene
+GROUP BY a.gene, b.gene
+"""
+
+GENE_TARGET_SUPPORT_SQL = "WITH" + _DIAGNOSES + """
+, pg AS (
+  SELECT DISTINCT patient_id, CAST(gene_id AS INTEGER) AS gene FROM strong
+  WHERE regexp_full_match(gene_id, '[0-9]+') AND patient_id IN (SELECT patient_id FROM diagnoses)),
+n AS (SELECT count(DISTINCT patient_id) AS n FROM pg)
+SELECT g.gene_id, g.target,
+       (SELECT count(*) FROM pg a JOIN pg b ON a.patient_id = b.patient_id
+        WHERE a.gene = g.gene_id AND b.gene = g.target) AS support_count,
+       CASE WHEN (SELECT n FROM n) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM pg a JOIN pg b ON a.patient_id = b.patient_id
+                  WHERE a.gene = g.gene_id AND b.gene = g.target) / (SELECT n FROM n) END AS support
+FROM genes g WHERE g.target >= 0
+"""

@@ -44,3 +44,47 @@ def gene_strong_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def expression_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and 90th percentile of expression values per gene."""
     return Q.value_quantiles(load_table(spark, data_dir, "expression"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the tables registered as views).
+
+DEDUPLICATED_EXPRESSION_SQL = """
+SELECT DISTINCT patient_id, gene_id, expression_value, measured_at, received_at FROM expression
+"""
+
+DUPLICATE_EXPRESSION_ROWS_SQL = """
+SELECT patient_id, gene_id, expression_value, measured_at, received_at, count(*) AS n_copies
+FROM expression GROUP BY ALL HAVING count(*) >= 2
+"""
+
+EXPRESSION_ORPHANS_SQL = """
+SELECT patient_id, count(*) AS n_rows, min(measured_at) AS first_measured_at, max(measured_at) AS last_measured_at
+FROM expression WHERE patient_id NOT IN (SELECT patient_id FROM patients)
+GROUP BY patient_id
+"""
+
+UNKNOWN_GENE_IDS_SQL = """
+WITH ids AS (SELECT gene_id, count(*) AS n_rows FROM expression GROUP BY gene_id),
+unknown AS (
+  SELECT gene_id, n_rows,
+         CASE WHEN regexp_full_match(gene_id, '[0-9]+') THEN TRY_CAST(gene_id AS INTEGER) END AS value
+  FROM ids WHERE gene_id NOT IN (SELECT CAST(gene_id AS VARCHAR) FROM genes))
+SELECT gene_id, value, coalesce(value IN (SELECT gene_id FROM genes), false) AS on_panel, n_rows FROM unknown
+"""
+
+REPEATED_MEASUREMENTS_SQL = """
+SELECT patient_id, gene_id, count(*) AS n_rows, count(DISTINCT measured_at) AS n_runs,
+       min(expression_value) FILTER (WHERE NOT isnan(expression_value)) AS min_value,
+       max(expression_value) FILTER (WHERE NOT isnan(expression_value)) AS max_value,
+       count(*) FILTER (WHERE expression_value > 1250000 AND NOT isnan(expression_value)) AS n_strong
+FROM expression GROUP BY patient_id, gene_id HAVING count(*) > 1
+"""
+
+GENE_STRONG_RATES_SQL = """
+SELECT gene_id, count(DISTINCT patient_id) AS n_patients,
+       count(DISTINCT patient_id) FILTER (WHERE expression_value > 1250000) AS n_strong,
+       count(DISTINCT patient_id) FILTER (WHERE expression_value > 1250000) / count(DISTINCT patient_id) AS rate
+FROM expression WHERE expression_value IS NOT NULL AND NOT isnan(expression_value)
+GROUP BY gene_id
+"""

@@ -232,3 +232,89 @@ def gene_itemset_report_row_grain(
     report = write_table(itemsets_by_support(itemsets), f"{out}/table")
     write_support_report(itemsets, f"{out}/report")
     return report.orderBy(F.desc("support_count"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, over the tables registered as views).
+
+_EXPRESSION_FIELDS = r"""
+ef AS (
+  SELECT file_name, line_no, line, f,
+         regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v
+  FROM (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM expression_lines)),
+classified AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(line, '[ \t\r]*') THEN 'blank'
+    WHEN len(f) < 3 THEN 'short'
+    WHEN v = 'expression_value' THEN 'header'
+    WHEN NOT (regexp_full_match(v, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') OR v = 'NaN') THEN 'bad_value'
+    ELSE 'ok' END AS outcome
+  FROM ef)"""
+
+PARSE_EXPRESSION_LINES_SQL = "WITH" + _EXPRESSION_FIELDS + """
+SELECT file_name, line_no, f[1] AS patient_id, f[2] AS gene_id, CAST(v AS DOUBLE) AS expression_value
+FROM classified WHERE outcome = 'ok'
+"""
+
+EXPRESSION_LINE_AUDIT_SQL = "WITH" + _EXPRESSION_FIELDS + """
+SELECT file_name, outcome, count(*) AS n_lines FROM classified GROUP BY file_name, outcome
+"""
+
+_PATIENT_FIELDS = r"""
+pf AS (SELECT *, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM patient_lines),
+pclass AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(line, '[ \t\r]*') THEN 'blank'
+    WHEN len(f) < 6 THEN 'short'
+    WHEN regexp_replace(f[5], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') = 'diseases' THEN 'header'
+    ELSE 'ok' END AS outcome,
+    regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS age_text,
+    regexp_replace(f[6], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS response_text
+  FROM pf)"""
+
+PARSE_PATIENT_LINES_SQL = "WITH" + _PATIENT_FIELDS + """
+SELECT file_name, line_no, f[1] AS patient_id,
+       CASE WHEN regexp_full_match(age_text, '[+-]?[0-9]+') THEN TRY_CAST(age_text AS INTEGER) END AS age,
+       f[3] AS gender, f[4] AS postcode, f[5] AS diseases,
+       CASE WHEN regexp_full_match(response_text, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+            THEN TRY_CAST(response_text AS DOUBLE) END AS drug_response
+FROM pclass WHERE outcome = 'ok'
+"""
+
+PATIENT_LINE_AUDIT_SQL = "WITH" + _PATIENT_FIELDS + """
+SELECT file_name, outcome, count(*) AS n_lines FROM pclass GROUP BY file_name, outcome
+"""
+
+_BASKET_TOKENS = r"""
+bt AS (
+  SELECT file_name, line_no, list_filter(regexp_split_to_array(line, '[ \t]+'), lambda t: t <> '') AS tokens
+  FROM basket_lines),
+bv AS (
+  SELECT *, list_transform(tokens, lambda t: CASE WHEN regexp_full_match(t, '[+-]?[0-9]+') THEN TRY_CAST(t AS INTEGER) END) AS vals
+  FROM bt WHERE len(tokens) > 0),
+tagged AS (SELECT *, list_count(vals) < len(vals) AS bad FROM bv)"""
+
+PARSE_BASKET_LINES_SQL = "WITH" + _BASKET_TOKENS + """
+SELECT file_name, line_no, list_sort(list_distinct(vals)) AS items FROM tagged WHERE NOT bad
+"""
+
+BASKET_FILE_STATS_SQL = "WITH" + _BASKET_TOKENS + """
+SELECT count(*) FILTER (WHERE NOT bad) AS n_baskets,
+       coalesce(max(list_max(vals)) FILTER (WHERE NOT bad) + 1, 0) AS id_range,
+       count(*) FILTER (WHERE bad) AS n_quarantined
+FROM tagged
+"""
+
+CANCER_GENE42_COUNTS_TEXT_SQL = "WITH" + _EXPRESSION_FIELDS + "," + _PATIENT_FIELDS + """,
+diagnoses AS (
+  SELECT patient_id, disease
+  FROM (SELECT f[1] AS patient_id, unnest(string_split(f[5], ' ')) AS disease FROM pclass WHERE outcome = 'ok')
+  WHERE disease LIKE '%prostate-cancer%' OR disease LIKE '%breast-cancer%'
+     OR disease LIKE '%pancreatic-cancer%' OR disease LIKE '%leukemia%' OR disease LIKE '%lymphoma%'),
+counted AS (
+  SELECT f[1] AS patient_id FROM classified
+  WHERE outcome = 'ok' AND f[2] = '42' AND CAST(v AS DOUBLE) > 1250000 AND NOT isnan(CAST(v AS DOUBLE)))
+SELECT d.disease, count(*) AS n_rows
+FROM counted c JOIN diagnoses d ON c.patient_id = d.patient_id
+GROUP BY d.disease ORDER BY n_rows DESC, d.disease
+"""
