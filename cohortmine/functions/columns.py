@@ -98,4 +98,4 @@ def row_count() -> Column:
 
 def canonical_items(items: str | Column) -> Column:
     """The distinct non-null elements of an array, ascending."""
-    return F.array_sort(F.array_distinct(F.filter(_col(items), lambda x: x.isNotNull())))
+    return F.sort_array(F.array_distinct(F.filter(_col(items), lambda x: x.isNotNull())))

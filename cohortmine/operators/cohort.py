@@ -186,5 +186,5 @@ def patient_gene_baskets(
     return (
         pairs.join(cohort_ids.select("patient_id").distinct(), "patient_id", "left_semi")
         .groupBy("patient_id")
-        .agg(F.array_sort(F.collect_set("gene")).alias("genes"))
+        .agg(F.sort_array(F.collect_set("gene")).alias("genes"))
     )

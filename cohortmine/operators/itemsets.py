@@ -1,23 +1,30 @@
 """Level-wise frequent-itemset mining as DataFrame jobs.
 
-The miner never forms baskets x candidates.  It carries one row per
-occurrence of a frequent itemset in a transaction, ``(itemset, rest)``,
-where ``rest`` holds the transaction's frequent items after the itemset's
-last item.  Each level:
-
-1. grows every row by one item of its ``rest`` (``posexplode``; a sorted
-   basket yields each subset exactly once, so a row count *is* a support);
-2. counts rows per itemset with map-side combine (a hot itemset is
-   pre-aggregated in every task) and applies the support test;
-3. semi-joins the rows to the level's frequent itemsets.  That table is
-   bounded independently of the data volume: at support ``s`` there are at
-   most ``E[C(|basket|, k)] / s`` frequent k-itemsets, and its row count is
-   checked before it is broadcast; otherwise the join shuffles and adaptive
-   execution splits skewed keys.
-
-Rows and level results are checkpointed into the session's reliable
-checkpoint folder, which cuts the lineage and survives executor loss.  Only
-scalars (the transaction count and each level's size) reach the driver.
+The miner never pairs baskets with candidates.  Baskets are first pruned to
+their frequent items and materialised once.  Level ``k`` then streams one
+row per occurrence of a candidate k-itemset in a basket, ``(itemset,
+rest)``, where ``rest`` holds the basket's frequent items after the
+itemset's last item:
+
+1. every row of level ``k-1`` whose itemset is frequent grows by one item
+   of its ``rest`` (``posexplode``; a sorted basket yields each subset
+   exactly once, so a row count *is* a support);
+2. rows are counted per itemset with map-side combine (a hot itemset is
+   pre-aggregated in every task) and the support test is applied;
+3. the frequent k-itemsets are materialised.  That table is bounded
+   independently of the data volume: at support ``s`` there are at most
+   ``E[C(|basket|, k)] / s`` frequent k-itemsets.  Its row count is checked,
+   and when it fits it is broadcast, so the next level's rows come from a
+   narrow chain ``explode -> broadcast semi-join -> explode ...`` over the
+   materialised baskets, inside one code-generated stage with no shuffle
+   and no large intermediate write.  A level too large to broadcast is
+   semi-joined with a shuffle (adaptive execution splits skewed keys) and
+   its rows are checkpointed.
+
+Lineage therefore never grows beyond one materialised input plus broadcast
+tables that are themselves checkpointed in the session's reliable
+checkpoint folder, so a lost executor only recomputes its own partitions.
+Only scalars (the transaction count and each level's size) reach the driver.
 
 Transactions may be split into independent groups (``keys``), which mines
 every group in the same jobs with per-group denominators.
@@ -90,17 +97,14 @@ def mine_itemsets(
     if max_size is not None and max_size < 1:
         return Mined(empty, 0, None)
 
-    base = materialize(
-        tx.select(*keys, F.col(items).alias("items")).withColumn("tid", F.monotonically_increasing_id())
-    )
     if keys:
-        group_sizes = materialize(base.groupBy(*keys).agg(row_count().alias("n")))
+        group_sizes = materialize(tx.groupBy(*keys).agg(row_count().alias("n")))
         n_groups = group_sizes.count()
         n_total = group_sizes.agg(F.sum("n")).first()[0] or 0
     else:
         group_sizes = None
         n_groups = 0
-        n_total = base.count()
+        n_total = tx.count()
     if n_total == 0:
         return Mined(empty, 0, group_sizes)
 
@@ -115,11 +119,10 @@ def mine_itemsets(
         test = (F.col("support") > F.lit(s)) if (strict_above_one and size >= 2) else (F.col("support") >= F.lit(s))
         return attach_support(counts).where(test)
 
-    # Level 1: item counts, then prune every basket to its frequent items.
-    occ = base.select(*keys, "tid", F.explode("items").alias("item"))
-    f1 = materialize(
-        frequent(occ.groupBy(*keys, "item").agg(row_count().alias("support_count")), 1)
-    )
+    # Level 1: item counts.
+    items_only = tx.select(*keys, F.col(items).alias("items"))
+    occ = items_only.select(*keys, F.explode("items").alias("item"))
+    f1 = materialize(frequent(occ.groupBy(*keys, "item").agg(row_count().alias("support_count")), 1))
     n_f1 = f1.count()
     levels = [
         f1.select(
@@ -131,15 +134,25 @@ def mine_itemsets(
         )
     ]
     if n_f1 > 0 and (max_size is None or max_size >= 2):
-        kept = occ.join(maybe_broadcast(f1.select(*keys, "item"), n_f1), [*keys, "item"], "left_semi")
-        pruned = kept.groupBy(*keys, "tid").agg(F.array_sort(F.collect_list("item")).alias("items"))
-        seeds = pruned.select(*keys, F.array().cast(pruned.schema["items"].dataType).alias("itemset"), F.col("items").alias("rest"))
+        # Prune every basket to its frequent items.  The basket id is only a
+        # grouping key inside this one job, and the result is materialised.
+        numbered = items_only.withColumn("tid", F.monotonically_increasing_id())
+        kept = numbered.select(*keys, "tid", F.explode("items").alias("item")).join(
+            maybe_broadcast(f1.select(*keys, "item"), n_f1), [*keys, "item"], "left_semi"
+        )
+        pruned = materialize(
+            kept.groupBy(*keys, "tid")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+            .where(F.size("rest") >= 2)
+            .drop("tid")
+        )
+        seeds = pruned.select(*keys, F.array().cast(pruned.schema["rest"].dataType).alias("itemset"), "rest")
         rows = _extend(seeds, keys).where(F.size("rest") > 0)
         size = 1
         while max_size is None or size < max_size:
             size += 1
-            rows = materialize(_extend(rows, keys))
-            counts = rows.groupBy(*keys, "itemset").agg(row_count().alias("support_count"))
+            candidates = _extend(rows, keys)
+            counts = candidates.groupBy(*keys, "itemset").agg(row_count().alias("support_count"))
             fk = materialize(frequent(counts, size))
             n_fk = fk.count()
             if n_fk == 0:
@@ -147,9 +160,12 @@ def mine_itemsets(
             levels.append(
                 fk.select(*keys, "itemset", F.lit(size).alias("size"), "support_count", "support")
             )
-            rows = rows.where(F.size("rest") > 0).join(
+            if max_size is not None and size >= max_size:
+                break
+            survivors = candidates.where(F.size("rest") > 0).join(
                 maybe_broadcast(fk.select(*keys, "itemset"), n_fk), [*keys, "itemset"], "left_semi"
             )
+            rows = survivors if n_fk <= BROADCAST_ROWS else materialize(survivors)
 
     result = levels[0]
     for level in levels[1:]:
@@ -202,7 +218,7 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
     occ = base.select("tid", F.explode("items").alias("item")).join(
         maybe_broadcast(needed, n_needed), "item", "left_semi"
     )
-    pruned = occ.groupBy("tid").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    pruned = occ.groupBy("tid").agg(F.sort_array(F.collect_list("item")).alias("items"))
     rows = pruned.select(F.array().cast(item_type).alias("itemset"), F.col("items").alias("rest"))
 
     found = []
@@ -251,7 +267,7 @@ def extend_itemsets(itemsets: DataFrame, prune: bool = True, itemset: str = "ite
     left = sides.alias("l")
     right = sides.alias("r")
     unions = left.join(right, (F.col("l.common") == F.col("r.common")) & (F.col("l.item") < F.col("r.item"))).select(
-        F.array_sort(F.concat(F.col("l.common"), F.array(F.col("l.item"), F.col("r.item")))).alias("itemset"),
+        F.sort_array(F.concat(F.col("l.common"), F.array(F.col("l.item"), F.col("r.item")))).alias("itemset"),
         F.col("l.k").alias("k"),
     )
     grouped = unions.groupBy("itemset", "k").agg(row_count().alias("n_pairs"))

@@ -39,7 +39,7 @@ def labelled_baskets(
     patient's replicate rows never leave their partition.
     """
     strong_gene = F.when(strong_flag("expression_value", threshold), F.col("gene_id"))
-    baskets = expression.groupBy("patient_id").agg(F.array_sort(F.collect_set(strong_gene)).alias("genes"))
+    baskets = expression.groupBy("patient_id").agg(F.sort_array(F.collect_set(strong_gene)).alias("genes"))
     labels = patients.select("patient_id", names_cancer("diseases", cancers).cast("double").alias("label"))
     return labels.join(baskets, "patient_id")
 

@@ -16,7 +16,7 @@ def itemsets_by_support(itemsets: DataFrame) -> DataFrame:
     a count into one row; the itemset table itself is the form that scales.
     """
     grouped = itemsets.groupBy("support_count").agg(
-        F.array_sort(F.collect_list(F.struct("size", "itemset"))).alias("entries")
+        F.sort_array(F.collect_list(F.struct("size", "itemset"))).alias("entries")
     )
     sets = F.transform("entries", lambda e: e["itemset"])
     return grouped.select(

@@ -174,7 +174,7 @@ def parse_basket_lines(lines: DataFrame) -> Parsed:
     """
     tagged = _tag_basket_lines(lines)
     rows = tagged.where(~F.col("bad")).select(
-        *LINE_KEYS, F.array_sort(F.array_distinct("values")).alias("items")
+        *LINE_KEYS, F.sort_array(F.array_distinct("values")).alias("items")
     )
     quarantine = tagged.where(F.col("bad")).select(
         *LINE_KEYS, "line", F.lit("non_integer_token").alias("reason")
@@ -198,6 +198,6 @@ def basket_line_stats(lines: DataFrame) -> DataFrame:
 def parse_text_baskets(lines: DataFrame) -> DataFrame:
     """One basket of text items per non-blank line, split on runs of white space."""
     tokens = _tokens(F.col("line"), r"\s+")
-    return lines.select(*LINE_KEYS, F.array_sort(F.array_distinct(tokens)).alias("items")).where(
+    return lines.select(*LINE_KEYS, F.sort_array(F.array_distinct(tokens)).alias("items")).where(
         F.size("items") > 0
     )

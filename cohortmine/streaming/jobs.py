@@ -224,7 +224,7 @@ def merge_baskets(current: DataFrame | None, new: DataFrame) -> DataFrame:
     add = new.select("patient_id", F.col("genes").alias("add"))
     return old.join(add, "patient_id", "full_outer").select(
         "patient_id",
-        F.array_sort(F.array_union(F.coalesce("old", empty), F.coalesce("add", empty))).alias("genes"),
+        F.sort_array(F.array_union(F.coalesce("old", empty), F.coalesce("add", empty))).alias("genes"),
     )
 
 
