@@ -198,10 +198,12 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
     """For each listed itemset, the number of transactions holding all of it (zero included).
 
     A set-containment join without pairing baskets with itemsets: baskets
-    are pruned to the listed items, then walked level by level along the
-    prefixes of the listed itemsets exactly as the miner does, so the work
-    is proportional to the actual prefix occurrences.  Returns
-    ``itemset, support_count``.
+    are pruned to the listed items and materialised, then walked level by
+    level along the prefixes of the listed itemsets exactly as the miner
+    does, so the work is proportional to the actual prefix occurrences.
+    Prefix tables are counted and broadcast when they fit; a larger one is
+    shuffle-joined and its rows checkpointed.  Returns ``itemset,
+    support_count``.
     """
     queries = materialize(
         itemsets.select(canonical_items(itemset).alias("itemset")).where(F.size("itemset") > 0).distinct()
@@ -214,12 +216,12 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
 
     needed = materialize(queries.select(F.explode("itemset").alias("item")).distinct())
     n_needed = needed.count()
-    base = materialize(tx.select("items").withColumn("tid", F.monotonically_increasing_id()))
-    occ = base.select("tid", F.explode("items").alias("item")).join(
+    numbered = tx.select("items").withColumn("tid", F.monotonically_increasing_id())
+    occ = numbered.select("tid", F.explode("items").alias("item")).join(
         maybe_broadcast(needed, n_needed), "item", "left_semi"
     )
-    pruned = occ.groupBy("tid").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    rows = pruned.select(F.array().cast(item_type).alias("itemset"), F.col("items").alias("rest"))
+    pruned = materialize(occ.groupBy("tid").agg(F.sort_array(F.collect_list("item")).alias("rest")).drop("tid"))
+    rows = pruned.select(F.array().cast(item_type).alias("itemset"), "rest")
 
     found = []
     for k in range(1, max_k + 1):
@@ -227,15 +229,17 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
             queries.where(F.size("itemset") >= k).select(F.slice("itemset", 1, k).alias("itemset")).distinct()
         )
         n_prefixes = prefixes.count()
-        rows = materialize(
-            _extend(rows).join(maybe_broadcast(prefixes, n_prefixes), "itemset", "left_semi")
-        )
+        level = _extend(rows).join(maybe_broadcast(prefixes, n_prefixes), "itemset", "left_semi")
+        if n_prefixes > BROADCAST_ROWS:
+            level = materialize(level)
         found.append(
-            rows.groupBy("itemset")
-            .agg(row_count().alias("support_count"))
-            .join(queries.where(F.size("itemset") == k), "itemset", "left_semi")
+            materialize(
+                level.groupBy("itemset")
+                .agg(row_count().alias("support_count"))
+                .join(queries.where(F.size("itemset") == k), "itemset", "left_semi")
+            )
         )
-        rows = rows.where(F.size("rest") > 0)
+        rows = level.where(F.size("rest") > 0)
 
     counts = found[0]
     for more in found[1:]:
