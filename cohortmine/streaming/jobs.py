@@ -200,19 +200,45 @@ def expression_file_ingest(
 
 # ------------------------------------------------------------------ upsert
 
+# Hash buckets of the basket table; a batch rewrites only the buckets it touches.
+BASKET_BUCKETS = 64
 
-def current_baskets(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame | None:
-    """The latest committed basket snapshot (optionally the latest before version ``below``)."""
+
+def patient_bucket(n_buckets: int = BASKET_BUCKETS) -> F.Column:
+    """Bucket of a patient id in the basket table."""
+    return F.pmod(F.xxhash64("patient_id"), F.lit(n_buckets)).cast("int")
+
+
+def _latest_versions(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame | None:
     try:
-        log = spark.read.parquet(f"{table_dir}/versions")
+        log = spark.read.parquet(f"{table_dir}/versions").select("bucket", "version")
     except AnalysisException:
         return None
     if below is not None:
         log = log.where(F.col("version") < below)
-    latest = log.agg(F.max("version")).first()[0]
+    return log.groupBy("bucket").agg(F.max("version").alias("version"))
+
+
+def current_baskets(
+    spark: SparkSession, table_dir: str, below: int | None = None, buckets: DataFrame | None = None
+) -> DataFrame | None:
+    """The basket table as committed (before version ``below``, restricted to ``buckets`` if given).
+
+    Each bucket's newest committed version comes from the small version log
+    (at most one row per bucket, so it is collected), and only those
+    snapshot folders are read.
+    """
+    latest = _latest_versions(spark, table_dir, below)
     if latest is None:
         return None
-    return spark.read.parquet(f"{table_dir}/snapshots").where(F.col("version") == latest).drop("version")
+    if buckets is not None:
+        latest = latest.join(buckets, "bucket", "left_semi")
+    pairs = latest.collect()
+    if not pairs:
+        return None
+    root = f"{table_dir}/snapshots"
+    paths = [f"{root}/bucket={r['bucket']}/version={r['version']}" for r in pairs]
+    return spark.read.option("basePath", root).parquet(*paths).select("patient_id", "genes", "bucket")
 
 
 def merge_baskets(current: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -230,28 +256,35 @@ def merge_baskets(current: DataFrame | None, new: DataFrame) -> DataFrame:
 
 def start_patient_baskets_upsert(
     spark: SparkSession, landing_dir: str, patients: DataFrame, checkpoint_dir: str, table_dir: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, n_buckets: int = BASKET_BUCKETS,
 ) -> StreamingQuery:
     """Start merging each batch's strong genes into the per-patient basket table.
 
-    Batch ``n`` writes snapshot ``version=n`` as the merge of the newest
-    snapshot before ``n`` with the batch's baskets, then records ``n`` in
-    the version log.  Re-running a batch rebuilds the same snapshot, so it
-    is harmless; readers only see versions recorded in the log.
+    The table is split into hash buckets of ``patient_id``.  Batch ``n``
+    writes ``bucket=b/version=n`` for each bucket it touches, as the merge of
+    that bucket's newest version before ``n`` with the batch's baskets, then
+    records ``(b, n)`` in the version log.  Re-running a batch rebuilds the
+    same folders, so it is harmless; readers only see logged versions.
     """
     cohort = C.cancer_diagnoses(patients).select("patient_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = C.patient_gene_baskets(C.strong_expression(batch), cohort)
-        merged = materialize(merge_baskets(current_baskets(spark, table_dir, below=batch_id), new))
+        new = materialize(
+            C.patient_gene_baskets(C.strong_expression(batch), cohort).withColumn("bucket", patient_bucket(n_buckets))
+        )
+        touched = new.select("bucket").distinct()
+        previous = current_baskets(spark, table_dir, below=batch_id, buckets=touched)
+        merged = materialize(
+            merge_baskets(previous, new).withColumn("bucket", patient_bucket(n_buckets))
+        )
         (
             merged.withColumn("version", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
+            .partitionBy("bucket", "version")
             .parquet(f"{table_dir}/snapshots")
         )
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("overwrite").parquet(
+        touched.withColumn("version", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{table_dir}/versions/batch={batch_id}"
         )
 
@@ -272,4 +305,4 @@ def patient_baskets_upsert(
     current = current_baskets(spark, table_dir)
     if current is None:
         return spark.createDataFrame([], "patient_id string, genes array<int>")
-    return current
+    return current.drop("bucket")
