@@ -16,7 +16,7 @@ from cohortmine.operators.itemsets import mine_itemsets
 from cohortmine.operators.reports import itemsets_by_support
 from cohortmine.operators.rules import association_rules
 from cohortmine.plans.cohort_jobs import gene_baskets
-from cohortmine.session import job_dir
+from cohortmine.session import job_dir, materialize
 from cohortmine.sources.sinks import write_baskets, write_report, write_rules, write_table
 from cohortmine.sources.tables import load_table
 
@@ -93,7 +93,8 @@ def _disease_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = load_table(spark, data_dir, "patients")
     baskets = gene_baskets(expression, patients, integer_genes=True)
     diagnoses = C.cancer_diagnoses(patients).select("patient_id", "disease").distinct()
-    return baskets.join(diagnoses, "patient_id").select("disease", F.col("genes").alias("items"))
+    # Materialised once: the miner reads its transactions three times.
+    return materialize(baskets.join(diagnoses, "patient_id").select("disease", F.col("genes").alias("items")))
 
 
 def disease_itemsets(
