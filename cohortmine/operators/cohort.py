@@ -188,3 +188,32 @@ def patient_gene_baskets(
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("gene")).alias("genes"))
     )
+
+
+def disease_gene_enrichment(strong: DataFrame, diagnoses: DataFrame, measured: DataFrame) -> DataFrame:
+    """Per disease and gene: carrier share within the diagnosis group over the share among all measured patients.
+
+    ``measured`` holds the patient ids with any measurement.  A ``lift``
+    above 1 marks a gene that is strongly expressed more often in that
+    cancer than across everyone measured.
+    """
+    share = disease_gene_carrier_share(strong, diagnoses)
+    ids = measured.select("patient_id").distinct()
+    n_measured = ids.count()
+    overall = (
+        strong.select("patient_id", "gene_id")
+        .distinct()
+        .join(ids, "patient_id", "left_semi")
+        .groupBy("gene_id")
+        .agg(row_count().alias("n_carriers_all"))
+    )
+    overall_share = F.col("n_carriers_all") / F.lit(float(max(n_measured, 1)))
+    return share.join(overall, "gene_id").select(
+        "disease",
+        "gene_id",
+        "n_carriers",
+        "n_patients",
+        "share",
+        overall_share.alias("overall_share"),
+        (F.col("share") / overall_share).alias("lift"),
+    )

@@ -9,10 +9,26 @@ from cohortmine.operators.baskets import validate_support
 from cohortmine.operators.itemsets import maybe_broadcast
 
 
+# Largest number of candidate rules (sum of 2^n - 2 over the itemsets) a call
+# will expand; beyond it the call raises instead of filling shuffle storage.
+MAX_CANDIDATE_RULES = 200_000_000
+
+
+def candidate_rule_count(itemsets: DataFrame) -> int:
+    """Number of (antecedent, consequent) splits of the itemsets with two or more items."""
+    total = (
+        itemsets.where(F.size("itemset") >= 2)
+        .agg(F.sum(F.pow(F.lit(2), F.size("itemset")) - 2))
+        .first()[0]
+    )
+    return int(total or 0)
+
+
 def association_rules(
     itemsets: DataFrame,
     min_confidence: float = 0.5,
     keys: tuple[str, ...] = (),
+    max_candidates: int | None = MAX_CANDIDATE_RULES,
 ) -> DataFrame:
     """Rules ``A -> I \\ A`` for every itemset I of two or more items and proper subset A.
 
@@ -23,8 +39,19 @@ def association_rules(
     equi-join back to the itemset table (broadcast when its counted size
     allows).  Confidence is ``count(I) / count(A)`` and must exceed
     ``min_confidence`` strictly.  Consequents may hold several items.
+
+    The number of candidate rules is counted first; above ``max_candidates``
+    (``None`` for no bound) a ``ValueError`` is raised rather than returning
+    a partial result.
     """
     c = validate_support(min_confidence, "min_confidence")
+    if max_candidates is not None:
+        n_candidates = candidate_rule_count(itemsets)
+        if n_candidates > max_candidates:
+            raise ValueError(
+                f"{n_candidates} candidate rules exceed max_candidates={max_candidates}; "
+                "raise the support, lower the itemset size or pass a larger bound"
+            )
     keys = tuple(keys)
     table = itemsets.select(*keys, "itemset", "support_count")
     parents = table.where(F.size("itemset") >= 2)
@@ -63,3 +90,27 @@ def association_rules(
         .select(*keys, "antecedent", "consequent", "support_count", confidence.alias("confidence"))
         .where(F.col("confidence") > F.lit(c))
     )
+
+
+def rules_with_lift(rules: DataFrame, itemsets: DataFrame, n_transactions: int, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``lift = confidence / support(consequent)`` and ``leverage`` to rules.
+
+    The consequent's count comes from the same itemset table (every subset
+    of a frequent itemset is in it), joined on the consequent array.
+    """
+    keys = tuple(keys)
+    table = itemsets.select(*keys, F.col("itemset").alias("consequent"), F.col("support_count").alias("consequent_count"))
+    n_sets = table.count()
+    joined = rules.join(maybe_broadcast(table, n_sets), [*keys, "consequent"])
+    consequent_support = F.col("consequent_count") / F.lit(float(n_transactions))
+    antecedent_support = F.col("support_count") / F.col("confidence") / F.lit(float(n_transactions))
+    rule_support = F.col("support_count") / F.lit(float(n_transactions))
+    return joined.select(
+        *keys,
+        "antecedent",
+        "consequent",
+        "support_count",
+        "confidence",
+        (F.col("confidence") / consequent_support).alias("lift"),
+        (rule_support - antecedent_support * consequent_support).alias("leverage"),
+    )

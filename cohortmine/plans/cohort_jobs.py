@@ -123,6 +123,12 @@ def approx_carrier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_carrier_counts(C.strong_expression(expression), C.cancer_diagnoses(patients))
 
 
+def disease_gene_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per diagnosis and gene: carrier share in the group relative to all measured patients."""
+    expression, patients = _inputs(spark, data_dir)
+    return C.disease_gene_enrichment(C.strong_expression(expression), C.cancer_diagnoses(patients), expression)
+
+
 def gene_baskets(expression: DataFrame, patients: DataFrame, integer_genes: bool = True) -> DataFrame:
     """Each cohort patient's strong genes as one basket ``(patient_id, genes)``."""
     cohort = C.cancer_diagnoses(patients).select("patient_id")

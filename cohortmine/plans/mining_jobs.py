@@ -14,7 +14,7 @@ from cohortmine.operators import cohort as C
 from cohortmine.operators.baskets import validate_support
 from cohortmine.operators.itemsets import mine_itemsets
 from cohortmine.operators.reports import itemsets_by_support
-from cohortmine.operators.rules import association_rules
+from cohortmine.operators.rules import association_rules, rules_with_lift
 from cohortmine.plans.cohort_jobs import gene_baskets
 from cohortmine.session import job_dir, materialize
 from cohortmine.sources.sinks import write_baskets, write_report, write_rules, write_table
@@ -88,6 +88,24 @@ def gene_rules(
     return rules
 
 
+def gene_rule_lift(
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = 0.3,
+    iterations: int = 10,
+    min_confidence: float = 0.5,
+) -> DataFrame:
+    """Job 3's rules with lift and leverage, to tell genuine co-expression from a near-universal gene."""
+    expression = load_table(spark, data_dir, "expression")
+    patients = load_table(spark, data_dir, "patients")
+    baskets = materialize(gene_baskets(expression, patients, integer_genes=False))
+    mined = mine_itemsets(
+        baskets.select(F.col("genes").alias("items")), min_support, iterations + 1, strict_above_one=True
+    )
+    rules = association_rules(mined.itemsets, min_confidence)
+    return rules_with_lift(rules, mined.itemsets, mined.n_transactions)
+
+
 def _disease_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     expression = load_table(spark, data_dir, "expression")
     patients = load_table(spark, data_dir, "patients")

@@ -88,3 +88,16 @@ def test_orphans_use_exact_id_matching(spark, data_root):
     registered = {r.patient_id for r in load_table(spark, d, "patients").select("patient_id").collect()}
     measured = {r.patient_id for r in load_table(spark, d, "expression").select("patient_id").distinct().collect()}
     assert orphans == measured - registered
+
+
+def test_enrichment_is_group_share_over_overall_share(spark, data_root):
+    d = _dir(data_root, "sf0.01")
+    rows = cohort_jobs.disease_gene_enrichment(spark, d).collect()
+    assert rows
+    expression = load_table(spark, d, "expression")
+    n_measured = expression.select("patient_id").distinct().count()
+    strong = expression.where((F.col("expression_value") > 1250000) & ~F.isnan("expression_value"))
+    carriers = {r.gene_id: r.n for r in strong.groupBy("gene_id").agg(F.countDistinct("patient_id").alias("n")).collect()}
+    for r in rows:
+        assert r.overall_share == pytest.approx(carriers[r.gene_id] / n_measured)
+        assert r.lift == pytest.approx(r.share / r.overall_share)

@@ -163,3 +163,23 @@ def test_grouped_mining_matches_separate_runs(spark):
     for g in ("a", "b"):
         alone = as_dict(mine_itemsets(df.where(F.col("g") == g).select("items"), 0.5, 3).itemsets)
         assert as_dict(grouped.where(F.col("g") == g)) == alone
+
+
+def test_rule_lift_and_leverage(spark):
+    from cohortmine.operators.rules import rules_with_lift
+
+    mined = mine_itemsets(transactions(baskets_df(spark, EIGHT)), 0.25, 10)
+    rules = rules_with_lift(association_rules(mined.itemsets, 0.5), mined.itemsets, mined.n_transactions)
+    got = {(tuple(r.antecedent), tuple(r.consequent)): (r.lift, r.leverage) for r in rules.collect()}
+    # 2 -> 1: confidence 3/4, support(1) = 6/8, so lift 1; leverage 3/8 - (4/8)(6/8) = 0
+    assert got[((2,), (1,))] == pytest.approx((1.0, 0.0))
+    # 2 -> 3: confidence 3/4, support(3) = 4/8, lift 1.5; leverage 3/8 - (4/8)(4/8) = 1/8
+    assert got[((2,), (3,))] == pytest.approx((1.5, 0.125))
+
+
+def test_rule_expansion_bound_raises_instead_of_truncating(spark):
+    itemsets = mine_itemsets(transactions(baskets_df(spark, EIGHT)), 0.25, 10).itemsets
+    # three pairs give 2 splits each and the triple 6: 12 candidates
+    with pytest.raises(ValueError):
+        association_rules(itemsets, 0.5, max_candidates=11)
+    assert len(association_rules(itemsets, 0.5, max_candidates=12).collect()) == 7
