@@ -24,7 +24,7 @@ itemset's last item:
 Lineage therefore never grows beyond one materialised input plus broadcast
 tables that are themselves checkpointed in the session's reliable
 checkpoint folder, so a lost executor only recomputes its own partitions.
-Only scalars (the transaction count and each level's size) reach the driver.
+Only scalars (the transaction count and each level's size) reach the Spark driver.
 
 Transactions may be split into independent groups (``keys``), which mines
 every group in the same jobs with per-group denominators.

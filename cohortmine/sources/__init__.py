@@ -21,6 +21,10 @@ from cohortmine.sources.text import (
     parse_patient_lines,
     parse_text_baskets,
     patient_line_audit,
+    read_baskets,
+    read_expression,
+    read_lines,
+    read_patients,
 )
 
 __all__ = [
@@ -37,6 +41,10 @@ __all__ = [
     "parse_patient_lines",
     "parse_text_baskets",
     "patient_line_audit",
+    "read_baskets",
+    "read_expression",
+    "read_lines",
+    "read_patients",
     "register_views",
     "rule_line",
     "table_path",

@@ -201,3 +201,57 @@ def parse_text_baskets(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_KEYS, F.sort_array(F.array_distinct(tokens)).alias("items")).where(
         F.size("items") > 0
     )
+
+
+# ------------------------------------------------------------ raw text files
+
+
+def read_lines(spark, path: str) -> DataFrame:
+    """Lines of delivered text files as ``(file_name, line_no, line)``.
+
+    Files are read line by line and split across tasks like any text
+    source, so a physical line number is not known; ``line_no`` is null and
+    quarantined lines are identified by file and content.
+    """
+    return spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def read_expression(spark, path: str, on_bad: str = "fail") -> DataFrame:
+    """Measurements from comma-separated expression files.
+
+    ``on_bad`` decides what an unparsable value does: ``"fail"`` raises,
+    ``"drop"`` skips the line.  Returns ``patient_id, gene_id,
+    expression_value`` with ids exactly as delivered.
+    """
+    if on_bad not in ("fail", "drop"):
+        raise ValueError("on_bad must be 'fail' or 'drop'")
+    parsed = parse_expression_lines(read_lines(spark, path))
+    if on_bad == "fail":
+        bad = parsed.quarantine.select("file_name", "line").limit(1).collect()
+        if bad:
+            raise ValueError(f"unparsable expression value in {bad[0]['file_name']}: {bad[0]['line']!r}")
+    return parsed.rows.select("patient_id", "gene_id", "expression_value")
+
+
+def read_patients(spark, path: str) -> DataFrame:
+    """Patient rows from comma-separated patient files (blank, header and short lines dropped)."""
+    return parse_patient_lines(read_lines(spark, path)).drop("file_name", "line_no")
+
+
+def read_baskets(spark, path: str, item_type: str = "int") -> DataFrame:
+    """One canonical basket per non-blank line of transaction files.
+
+    ``item_type="int"`` reads decimal-integer items and drops lines holding
+    another token; ``"string"`` keeps every token as a text item.  Each
+    basket gets a generated ``basket_id``; identical lines stay separate.
+    """
+    lines = read_lines(spark, path)
+    if item_type == "int":
+        rows = parse_basket_lines(lines).rows
+    elif item_type == "string":
+        rows = parse_text_baskets(lines)
+    else:
+        raise ValueError("item_type must be 'int' or 'string'")
+    return rows.select(F.monotonically_increasing_id().alias("basket_id"), "items")

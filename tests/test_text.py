@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortmine.operators import cohort as C
@@ -109,3 +110,30 @@ def test_basket_lines(spark):
     assert (stats.n_baskets, stats.id_range, stats.n_quarantined) == (3, 10, 1)
     text_items = {r.line_no: r["items"] for r in T.parse_text_baskets(lines(spark, texts)).collect()}
     assert text_items[4] == ["1", "5", "x7"]
+
+
+def test_raw_text_readers_round_trip(spark, tmp_path):
+    from cohortmine.sources.sinks import write_baskets
+
+    # Made-up baskets, including repeats, an empty basket and a null element.
+    df = spark.createDataFrame(
+        [(1, [3, 1, 1]), (2, []), (3, [7, None, 2]), (4, [3, 1])], "basket_id bigint, items array<int>"
+    )
+    from cohortmine.operators.baskets import transactions
+
+    canonical = transactions(df, keep=("basket_id",))
+    write_baskets(canonical, str(tmp_path / "tx"))
+    back = T.read_baskets(spark, str(tmp_path / "tx"))
+    expected = sorted(tuple(r["items"]) for r in canonical.collect() if r["items"])
+    assert sorted(tuple(r["items"]) for r in back.collect()) == expected
+
+    (tmp_path / "expr").mkdir()
+    (tmp_path / "expr" / "a.txt").write_text("\n".join(EXPRESSION) + "\n")
+    with pytest.raises(ValueError):
+        T.read_expression(spark, str(tmp_path / "expr"))
+    assert T.read_expression(spark, str(tmp_path / "expr"), on_bad="drop").count() == 12
+    (tmp_path / "pat").mkdir()
+    (tmp_path / "pat" / "p.txt").write_text("\n".join(PATIENTS) + "\n")
+    # In a file the trailing carriage return of p10 is part of the line break, so its
+    # last field is empty and the line is short; in the line table it is content.
+    assert T.read_patients(spark, str(tmp_path / "pat")).count() == 7
