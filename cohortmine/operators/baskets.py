@@ -80,9 +80,8 @@ def frequent_items(tx: DataFrame, min_support: float = 0.3) -> DataFrame:
     s = validate_support(min_support)
     n = tx.count()
     if n == 0:
-        return item_counts(tx).select(
-            "item", "support_count", F.lit(None).cast("double").alias("support")
-        ).limit(0)
+        item_type = tx.schema["items"].dataType.elementType.simpleString()
+        return tx.sparkSession.createDataFrame([], f"item {item_type}, support_count bigint, support double")
     support = F.col("support_count") / F.lit(n)
     return (
         item_counts(tx)
