@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cohortmine.functions.columns import canonical_items, row_count
 
 
-
 def validate_support(min_support: float, name: str = "min_support") -> float:
     """Reject a support or confidence outside [0, 1]."""
     value = float(min_support)
@@ -174,3 +173,34 @@ def basket_text_lines(baskets: DataFrame) -> DataFrame:
     return transactions(baskets, keep=("basket_id",)).select(
         "basket_id", F.array_join(F.col("items").cast("array<string>"), " ").alias("line")
     )
+
+
+def basket_size_profile(tx: DataFrame, long_basket: int = 1000, accuracy: int = 10_000) -> DataFrame:
+    """One row describing basket lengths (distinct items), which drive mining cost.
+
+    ``n_baskets``, ``n_empty``, ``mean_items``, approximate ``p50_items``,
+    ``p90_items`` and ``p99_items``, ``max_items``, the number of baskets
+    longer than ``long_basket`` and ``pair_rows`` = sum of C(n, 2), the rows
+    pair counting emits.
+    """
+    n = F.size("items")
+    q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
+    return tx.agg(
+        row_count().alias("n_baskets"),
+        F.count(F.when(n == 0, 1)).alias("n_empty"),
+        F.avg(n).alias("mean_items"),
+        q.alias("q"),
+        F.max(n).alias("max_items"),
+        F.count(F.when(n > long_basket, 1)).alias("n_long"),
+        F.sum((n.cast("bigint") * (n - 1)) / 2).cast("bigint").alias("pair_rows"),
+    ).select(
+        "n_baskets",
+        "n_empty",
+        "mean_items",
+        F.col("q")[0].alias("p50_items"),
+        F.col("q")[1].alias("p90_items"),
+        F.col("q")[2].alias("p99_items"),
+        "max_items",
+        "n_long",
+        "pair_rows",
+    )

@@ -13,17 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import (
-    row_count,
     CANCERS,
     STRONG_THRESHOLD,
     decimal_int,
     is_strong,
     names_cancer,
+    row_count,
     strong_flag,
 )
 
 
-
 def strong_expression(expression: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
     """Measurements strictly above ``threshold`` as ``(patient_id, gene_id)``; a multiset."""
     return expression.where(is_strong("expression_value", threshold)).select("patient_id", "gene_id")

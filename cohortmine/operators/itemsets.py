@@ -42,7 +42,6 @@ from cohortmine.functions.columns import canonical_items, row_count
 from cohortmine.operators.baskets import _extend, validate_support
 from cohortmine.session import materialize
 
-
 # Largest lookup table broadcast to every task without further checks.
 BROADCAST_ROWS = 200_000
 

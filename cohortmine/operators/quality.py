@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, strong_flag, row_count
-
+from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, row_count, strong_flag
 EXPRESSION_COLUMNS = ["patient_id", "gene_id", "expression_value", "measured_at", "received_at"]
 
 

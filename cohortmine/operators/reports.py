@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortmine.functions.columns import row_count
 
 
-
 def itemsets_by_support(itemsets: DataFrame) -> DataFrame:
     """One row per support count: its itemsets ordered by (size, items) and their concatenation.
 

@@ -141,6 +141,11 @@ def sampled_frequent_itemsets(
     return _sampled(basket_transactions(spark, data_dir), min_support, max_size, error, failure, seed)
 
 
+def basket_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of distinct items per basket, the input that drives mining cost."""
+    return B.basket_size_profile(basket_transactions(spark, data_dir))
+
+
 def basket_text_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Baskets as transaction lines; written as a text folder the basket reader reads."""
     lines = B.basket_text_lines(load_table(spark, data_dir, "baskets"))
@@ -200,6 +205,14 @@ FROM occ a JOIN occ b ON a.tid = b.tid AND a.item < b.item
 GROUP BY a.item, b.item
 """
 
+BASKET_SIZE_PROFILE_SQL = """
+WITH s AS (SELECT len(list_distinct(items)) AS n FROM baskets WHERE items IS NOT NULL)
+SELECT count(*) AS n_baskets, count(*) FILTER (WHERE n = 0) AS n_empty, avg(n) AS mean_items,
+       max(n) AS max_items, count(*) FILTER (WHERE n > 1000) AS n_long,
+       CAST(sum(CAST(n AS BIGINT) * (n - 1) / 2) AS BIGINT) AS pair_rows
+FROM s
+"""
+
 BASKET_TEXT_EXPORT_SQL = """
 SELECT basket_id, array_to_string(list_sort(list_distinct(items)), ' ') AS line
 FROM baskets WHERE items IS NOT NULL

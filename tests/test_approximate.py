@@ -101,3 +101,16 @@ def test_enrichment_is_group_share_over_overall_share(spark, data_root):
     for r in rows:
         assert r.overall_share == pytest.approx(carriers[r.gene_id] / n_measured)
         assert r.lift == pytest.approx(r.share / r.overall_share)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_basket_size_profile_exact_columns_match_sql(spark, data_root, dataset):
+    from cohortmine.plans import basket_jobs
+    from tests.compare import duckdb_rows
+
+    d = _dir(data_root, dataset)
+    got = basket_jobs.basket_size_profile(spark, d).first()
+    (expected,) = duckdb_rows(d, basket_jobs.BASKET_SIZE_PROFILE_SQL)
+    exact = (got.n_baskets, got.n_empty, round(got.mean_items, 9), got.max_items, got.n_long, got.pair_rows)
+    assert tuple(v[1] for v in expected) == tuple(float(x) for x in exact)
+    assert got.p50_items <= got.p90_items <= got.p99_items <= got.max_items
