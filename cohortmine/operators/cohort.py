@@ -216,3 +216,17 @@ def disease_gene_enrichment(strong: DataFrame, diagnoses: DataFrame, measured: D
         overall_share.alias("overall_share"),
         (F.col("share") / overall_share).alias("lift"),
     )
+
+
+def row_grain_transactions(
+    strong: DataFrame, diagnoses: DataFrame, integer_genes: bool = True, gene_col: str = "gene_id"
+) -> DataFrame:
+    """One single-gene transaction per (strong row, diagnosis) pair of the same patient.
+
+    This is the literal per-row layout: a patient with two diagnoses
+    contributes each strong row twice, and only single genes can be
+    frequent.  Returns ``items``.
+    """
+    gene = decimal_int(gene_col) if integer_genes else F.col(gene_col)
+    rows = strong.select("patient_id", gene.alias("gene")).where(F.col("gene").isNotNull())
+    return rows.join(diagnoses.select("patient_id"), "patient_id").select(F.array("gene").alias("items"))

@@ -35,26 +35,45 @@ def write_support_report(itemsets: DataFrame, path: str) -> DataFrame:
     return report
 
 
+def _transactions(spark: SparkSession, data_dir: str, out: str, grain: str, integer_genes: bool) -> DataFrame:
+    """Write the job's transactions (table and text) and return them as ``items``.
+
+    ``grain="patient"``: one basket per cohort patient.  ``grain="row"``:
+    one single-gene transaction per (strong row, diagnosis) pair.
+    """
+    expression = load_table(spark, data_dir, "expression")
+    patients = load_table(spark, data_dir, "patients")
+    if grain == "patient":
+        baskets = gene_baskets(expression, patients, integer_genes).select(F.col("genes").alias("items"))
+    elif grain == "row":
+        baskets = C.row_grain_transactions(
+            C.strong_expression(expression), C.cancer_diagnoses(patients), integer_genes
+        )
+    else:
+        raise ValueError("grain must be 'patient' or 'row'")
+    table = write_table(baskets, f"{out}/baskets")
+    write_baskets(table, f"{out}/transactions")
+    return table
+
+
 def gene_itemsets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     min_support: float = 0.3,
     iterations: int = 10,
+    grain: str = "patient",
 ) -> DataFrame:
     """Job 2: sets of up to ``iterations`` genes often strongly expressed together in cancer patients.
 
     Gene ids are taken as integers (``042`` is 42; non-numeric ids are
-    skipped).  Writes the baskets as transaction text, the itemset table and
-    the support report; returns the itemset table.
+    skipped).  Writes the transactions as a table and as text, the itemset
+    table and the support report; returns the itemset table.
     """
     validate_support(min_support)
-    expression = load_table(spark, data_dir, "expression")
-    patients = load_table(spark, data_dir, "patients")
     out = job_dir(spark, "gene_itemsets", output_dir)
-    baskets = write_table(gene_baskets(expression, patients, integer_genes=True), f"{out}/baskets")
-    write_baskets(baskets, f"{out}/transactions", items="genes")
-    mined = mine_itemsets(baskets.select(F.col("genes").alias("items")), min_support, iterations)
+    baskets = _transactions(spark, data_dir, out, grain, integer_genes=True)
+    mined = mine_itemsets(baskets, min_support, iterations)
     itemsets = write_table(mined.itemsets, f"{out}/itemsets")
     write_support_report(itemsets, f"{out}/report")
     return itemsets
@@ -67,22 +86,20 @@ def gene_rules(
     min_support: float = 0.3,
     iterations: int = 10,
     min_confidence: float = 0.5,
+    grain: str = "patient",
 ) -> DataFrame:
     """Job 3: association rules between gene sets strongly expressed in cancer patients.
 
     Genes are the delivered text ids compared exactly.  Single genes need
     the minimum support, larger sets (up to ``iterations + 1`` genes) must
-    exceed it.  Writes the rules as text lines and returns them.
+    exceed it.  Writes the rules as text lines and returns them.  At
+    ``grain="row"`` every transaction holds one gene, so no rule exists.
     """
     validate_support(min_support)
     validate_support(min_confidence, "min_confidence")
-    expression = load_table(spark, data_dir, "expression")
-    patients = load_table(spark, data_dir, "patients")
     out = job_dir(spark, "gene_rules", output_dir)
-    baskets = write_table(gene_baskets(expression, patients, integer_genes=False), f"{out}/baskets")
-    mined = mine_itemsets(
-        baskets.select(F.col("genes").alias("items")), min_support, iterations + 1, strict_above_one=True
-    )
+    baskets = _transactions(spark, data_dir, out, grain, integer_genes=False)
+    mined = mine_itemsets(baskets, min_support, iterations + 1, strict_above_one=True)
     rules = write_table(association_rules(mined.itemsets, min_confidence), f"{out}/table")
     write_rules(rules, f"{out}/rules")
     return rules

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, is_strong
+from cohortmine.functions.columns import STRONG_THRESHOLD, is_strong
 from cohortmine.operators import cohort as C
 from cohortmine.operators.baskets import transactions, validate_support
 from cohortmine.operators.itemsets import itemset_support, mine_itemsets
@@ -224,10 +224,8 @@ def gene_itemset_report_row_grain(
     validate_support(min_support)
     out = job_dir(spark, "gene_itemset_report_row_grain", output_dir)
     rows, patients = _parsed_inputs(spark, data_dir, out)
-    strong = rows.where(is_strong("expression_value")).select(
-        "patient_id", decimal_int("gene_id").alias("gene")
-    ).where(F.col("gene").isNotNull())
-    pairs = strong.join(C.cancer_diagnoses(patients), "patient_id").select(F.array("gene").alias("items"))
+    strong = rows.where(is_strong("expression_value")).select("patient_id", "gene_id")
+    pairs = C.row_grain_transactions(strong, C.cancer_diagnoses(patients))
     itemsets = write_table(mine_itemsets(pairs, min_support, iterations).itemsets, f"{out}/itemsets")
     report = write_table(itemsets_by_support(itemsets), f"{out}/table")
     write_support_report(itemsets, f"{out}/report")

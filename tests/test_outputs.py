@@ -43,3 +43,12 @@ def test_job3_rule_lines(spark, data_root, tmp_path):
     assert len(lines) == rules.count() > 0
     pattern = r"\[[^\]]+\]->\[[^\]]+\] confidence = [0-9.E-]+"
     assert all(re.fullmatch(pattern, line) for line in lines)
+
+
+def test_row_grain_mines_only_single_genes(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    itemsets = mining_jobs.gene_itemsets(spark, d, output_dir=str(tmp_path / "rows"), min_support=0.0, grain="row")
+    sizes = {r.size for r in itemsets.select("size").distinct().collect()}
+    assert sizes == {1}
+    rules = mining_jobs.gene_rules(spark, d, output_dir=str(tmp_path / "rules"), min_support=0.0, grain="row")
+    assert rules.count() == 0
