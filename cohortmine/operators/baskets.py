@@ -117,19 +117,47 @@ def item_combinations(tx: DataFrame, k: int) -> DataFrame:
     return rows.groupBy("itemset").agg(row_count().alias("n_baskets"))
 
 
-def pair_counts(tx: DataFrame, a: str = "item_a", b: str = "item_b", count: str = "n_baskets") -> DataFrame:
+# Baskets longer than this are split into chunks of first items whose pair
+# emission is spread over tasks instead of running in the task that read them.
+PAIR_CHUNK = 256
+
+
+def _pairs_from(rows, a: str, b: str) -> DataFrame:
+    """Pairs (item at ``pos``, each later item) for rows ``items, pos``."""
+    return rows.select(
+        F.col("items")[F.col("pos")].alias(a),
+        F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias(b),
+    )
+
+
+def pair_counts(
+    tx: DataFrame,
+    a: str = "item_a",
+    b: str = "item_b",
+    count: str = "n_baskets",
+    chunk: int = PAIR_CHUNK,
+) -> DataFrame:
     """For every pair of items held together, the number of transactions holding both.
 
-    Pairs are emitted per transaction row (a basket of m items gives
-    m(m-1)/2 rows in the task that reads it) and counted with map-side
-    combine, so a popular pair is pre-aggregated before any shuffle.
+    A basket of m items emits m(m-1)/2 pairs, counted with map-side combine
+    so a popular pair is pre-aggregated before any shuffle.  Baskets of up
+    to ``chunk`` items emit their pairs in the task that read them.  Longer
+    ones are cut into chunks of ``chunk`` first items; the chunk rows are
+    hash-distributed over the cluster before emitting, so one very long
+    basket is spread over many tasks instead of stalling one.
     """
-    firsts = tx.select(F.posexplode("items").alias("pos", "first"), "items")
-    pairs = firsts.select(
-        F.col("first").alias(a),
-        F.explode(F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1)).alias(b),
+    short = tx.where(F.size("items") <= chunk)
+    long = tx.where(F.size("items") > chunk)
+    short_pairs = _pairs_from(short.select("items", F.posexplode("items").alias("pos", "item")), a, b)
+    starts = F.sequence(F.lit(0), F.size("items") - 1, F.lit(chunk))
+    chunks = long.select("items", F.explode(starts).alias("start"))
+    spread = chunks.repartition(F.xxhash64("start", F.hash("items")))
+    positions = spread.select(
+        "items",
+        F.explode(F.sequence("start", F.least(F.col("start") + chunk, F.size("items")) - 1)).alias("pos"),
     )
-    return pairs.groupBy(a, b).agg(row_count().alias(count))
+    long_pairs = _pairs_from(positions, a, b)
+    return short_pairs.unionByName(long_pairs).groupBy(a, b).agg(row_count().alias(count))
 
 
 def gene_target_support(baskets: DataFrame, genes: DataFrame) -> DataFrame:

@@ -183,3 +183,14 @@ def test_rule_expansion_bound_raises_instead_of_truncating(spark):
     with pytest.raises(ValueError):
         association_rules(itemsets, 0.5, max_candidates=11)
     assert len(association_rules(itemsets, 0.5, max_candidates=12).collect()) == 7
+
+
+def test_pair_counts_split_long_baskets_count_in_full(spark):
+    rng = random.Random(11)
+    rows = [sorted({rng.randrange(40) for _ in range(rng.randint(0, 30))}) for _ in range(30)]
+    rows.append(list(range(40)))
+    tx = transactions(baskets_df(spark, rows))
+    expected = brute_force(rows, 0.0, 2)
+    for chunk in (3, 7, 1000):
+        got = {(r.item_a, r.item_b): r.n_baskets for r in pair_counts(tx, chunk=chunk).collect()}
+        assert got == {k: v for k, v in expected.items() if len(k) == 2}
