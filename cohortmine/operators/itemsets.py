@@ -46,9 +46,18 @@ from cohortmine.session import materialize
 BROADCAST_ROWS = 200_000
 
 
+# Largest number of frequent itemsets a mining run produces before it raises
+# (it never truncates a result).
+MAX_ITEMSETS = 20_000_000
+
+
 def maybe_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its (already counted) size is within ``limit`` rows."""
-    return F.broadcast(df) if n_rows <= limit else df
+    """Broadcast ``df`` when its (already counted) size is within ``limit`` rows.
+
+    A larger table gets a sort-merge hint, so that adaptive execution does
+    not turn it into a broadcast from a compressed size estimate.
+    """
+    return F.broadcast(df) if n_rows <= limit else df.hint("merge")
 
 
 class Mined(NamedTuple):
@@ -80,6 +89,7 @@ def mine_itemsets(
     strict_above_one: bool = False,
     keys: tuple[str, ...] = (),
     items: str = "items",
+    max_itemsets: int | None = MAX_ITEMSETS,
 ) -> Mined:
     """Mine all itemsets of 1 to ``max_size`` items (no cap when ``None``).
 
@@ -87,6 +97,10 @@ def mine_itemsets(
     is frequent when ``support_count / N >= min_support``; with
     ``strict_above_one`` sets of two or more items must exceed it instead.
     The ratio is compared in double precision, never a rounded count.
+
+    When more than ``max_itemsets`` frequent itemsets have been found
+    (``None`` for no bound) a ``ValueError`` is raised; a partial result is
+    never returned.
     """
     s = validate_support(min_support)
     keys = tuple(keys)
@@ -123,6 +137,16 @@ def mine_itemsets(
     occ = items_only.select(*keys, F.explode("items").alias("item"))
     f1 = materialize(frequent(occ.groupBy(*keys, "item").agg(row_count().alias("support_count")), 1))
     n_f1 = f1.count()
+    found = n_f1
+
+    def check_bound() -> None:
+        if max_itemsets is not None and found > max_itemsets:
+            raise ValueError(
+                f"more than max_itemsets={max_itemsets} frequent itemsets ({found} so far); "
+                "raise the support, lower max_size or pass a larger bound"
+            )
+
+    check_bound()
     levels = [
         f1.select(
             *keys,
@@ -156,6 +180,8 @@ def mine_itemsets(
             n_fk = fk.count()
             if n_fk == 0:
                 break
+            found += n_fk
+            check_bound()
             levels.append(
                 fk.select(*keys, "itemset", F.lit(size).alias("size"), "support_count", "support")
             )

@@ -194,3 +194,10 @@ def test_pair_counts_split_long_baskets_count_in_full(spark):
     for chunk in (3, 7, 1000):
         got = {(r.item_a, r.item_b): r.n_baskets for r in pair_counts(tx, chunk=chunk).collect()}
         assert got == {k: v for k, v in expected.items() if len(k) == 2}
+
+
+def test_itemset_bound_raises_instead_of_truncating(spark):
+    tx = transactions(baskets_df(spark, EIGHT))
+    with pytest.raises(ValueError):
+        mine_itemsets(tx, 0.25, 10, max_itemsets=6)
+    assert mine_itemsets(tx, 0.25, 10, max_itemsets=7).itemsets.count() == 7
