@@ -22,7 +22,11 @@ from cohortmine.sources.tables import load_table
 
 
 def write_support_report(itemsets: DataFrame, path: str) -> DataFrame:
-    """Write the per-support-count report ``count<TAB>item<TAB>...<TAB>``, highest count first."""
+    """Write the per-support-count report ``count<TAB>item<TAB>...<TAB>``, highest count first.
+
+    The lines are globally sorted and written by many tasks; reading the
+    part files in name order gives the report order.
+    """
     report = itemsets_by_support(itemsets)
     write_report(
         report,
@@ -30,7 +34,6 @@ def write_support_report(itemsets: DataFrame, path: str) -> DataFrame:
         [F.desc("support_count")],
         path,
         trailing_tab=True,
-        single_file=True,
     )
     return report
 
