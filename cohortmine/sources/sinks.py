@@ -46,9 +46,17 @@ def write_report(
     trailing_tab: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Write ordered, headerless, tab-separated report lines to ``path``."""
-    lines = df.orderBy(*order_by).select(tab_line(*columns, trailing_tab=trailing_tab))
-    write_lines(lines, path, single_file=single_file)
+    """Write ordered, headerless, tab-separated report lines to ``path``.
+
+    A multi-part report is range-partitioned and sorted, so part files in
+    name order hold the lines in order.  A single-file report (meant for
+    small results) is sorted inside its one task instead.
+    """
+    if single_file:
+        ordered = df.coalesce(1).sortWithinPartitions(*order_by)
+    else:
+        ordered = df.orderBy(*order_by)
+    ordered.select(tab_line(*columns, trailing_tab=trailing_tab)).write.mode("overwrite").text(path)
 
 
 def rule_line(antecedent: str = "antecedent", consequent: str = "consequent") -> Column:
