@@ -163,16 +163,16 @@ def strong_expression_stream(spark: SparkSession, landing_dir: str, checkpoint_d
 
 def start_expression_file_ingest(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, quarantine_dir: str,
-    trigger: dict | None = None,
+    trigger: dict | None = None, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Start parsing landed expression files, one file per micro-batch.
+    """Start parsing landed expression files, ``files_per_batch`` files per micro-batch.
 
     Good lines go to ``table_dir`` and unparsable ones to ``quarantine_dir``,
     each below a ``batch_id=<n>`` folder that a replay of the batch replaces.
     The file source remembers processed files in the checkpoint, so a file
     seen again after a restart is not parsed twice.
     """
-    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing_dir)
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = T.parse_expression_lines(batch)
