@@ -265,6 +265,7 @@ def start_patient_baskets_upsert(
     that bucket's newest version before ``n`` with the batch's baskets, then
     records ``(b, n)`` in the version log.  Re-running a batch rebuilds the
     same folders, so it is harmless; readers only see logged versions.
+    Older versions are kept (the job never deletes what earlier runs wrote).
     """
     cohort = C.cancer_diagnoses(patients).select("patient_id")
 
