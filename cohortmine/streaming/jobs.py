@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +70,21 @@ def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
 # --------------------------------------------------------- running counts
 
 
+def static_diagnoses(patients: DataFrame, cancers: tuple[str, ...] = CANCERS) -> DataFrame:
+    """Cancer diagnoses of the registry, kept in executor storage for a stream's micro-batches.
+
+    Without this every micro-batch of a stream-static join would re-read
+    the registry and re-split every disease list.
+    """
+    return C.cancer_diagnoses(patients, cancers).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def gene42_pairs(stream: DataFrame, patients: DataFrame, gene: str = "42", threshold: float = STRONG_THRESHOLD,
-                 cancers: tuple[str, ...] = CANCERS) -> DataFrame:
+                 cancers: tuple[str, ...] = CANCERS, diagnoses: DataFrame | None = None) -> DataFrame:
     """Strong measurements of ``gene`` joined to the (static) cancer diagnoses."""
     carriers = stream.where((F.col("gene_id") == F.lit(gene)) & is_strong("expression_value", threshold))
-    return carriers.select("patient_id", "measured_at").join(C.cancer_diagnoses(patients, cancers), "patient_id")
+    static = diagnoses if diagnoses is not None else C.cancer_diagnoses(patients, cancers)
+    return carriers.select("patient_id", "measured_at").join(static, "patient_id")
 
 
 def start_cancer_counts_stream(
@@ -82,7 +93,7 @@ def start_cancer_counts_stream(
 ) -> StreamingQuery:
     """Start the query keeping per-diagnosis strong gene-42 counts current in ``result_dir``."""
     counts = (
-        gene42_pairs(expression_stream(spark, landing_dir), patients)
+        gene42_pairs(expression_stream(spark, landing_dir), patients, diagnoses=static_diagnoses(patients))
         .groupBy("disease")
         .agg(row_count().alias("n_rows"))
     )
@@ -115,7 +126,7 @@ def start_daily_gene42_counts_stream(
     (day, diagnosis), bounded by the calendar rather than by the data volume.
     """
     counts = (
-        gene42_pairs(expression_stream(spark, landing_dir), patients)
+        gene42_pairs(expression_stream(spark, landing_dir), patients, diagnoses=static_diagnoses(patients))
         .groupBy(utc_day("measured_at").alias("day"), "disease")
         .agg(row_count().alias("n_rows"))
     )
@@ -267,7 +278,7 @@ def start_patient_baskets_upsert(
     same folders, so it is harmless; readers only see logged versions.
     Older versions are kept (the job never deletes what earlier runs wrote).
     """
-    cohort = C.cancer_diagnoses(patients).select("patient_id")
+    cohort = static_diagnoses(patients).select("patient_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = materialize(
