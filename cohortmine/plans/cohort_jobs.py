@@ -15,7 +15,7 @@ from cohortmine.functions.columns import CANCERS, STRONG_THRESHOLD
 from cohortmine.operators import cohort as C
 from cohortmine.operators.baskets import gene_target_support as _gene_target_support
 from cohortmine.operators.baskets import pair_counts
-from cohortmine.session import job_dir
+from cohortmine.session import job_dir, materialize
 from cohortmine.sources.sinks import write_baskets, write_report, write_table
 from cohortmine.sources.tables import load_table
 
@@ -155,7 +155,8 @@ def gene_target_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each panel gene with a target, cohort baskets holding both genes."""
     expression, patients = _inputs(spark, data_dir)
     genes = load_table(spark, data_dir, "genes")
-    return _gene_target_support(gene_baskets(expression, patients), genes)
+    # Materialised once: the operator counts the baskets and then joins them.
+    return _gene_target_support(materialize(gene_baskets(expression, patients)), genes)
 
 
 # --------------------------------------------------------------------------
