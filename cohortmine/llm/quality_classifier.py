@@ -8,7 +8,7 @@ training step and the scoring step.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,6 +100,17 @@ class Trees:
             total += value[node - (len(value) - 1)]
         return 1 / (1 + np.exp(-total))
 
+    def scorer(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """A function for ``mapInArrow`` from ``doc_id, statistics`` to ``doc_id, score``."""
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    x = batch["statistics"].flatten().to_numpy().reshape(batch.num_rows, -1)
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(self.predict(x))], ["doc_id", "score"])
+
+        return score
+
 
 def fit_trees(
     x: np.ndarray,
@@ -185,12 +196,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHO
     x = np.array(rows["statistics"].tolist(), dtype=float).reshape(-1, len(STATISTICS))
     trees = fit_trees(x, rows["y"].to_numpy(dtype=float))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(trees.predict(x))], ["doc_id", "score"])
-
-    scored = table.mapInArrow(score, "doc_id long, score double")
+    scored = table.mapInArrow(trees.scorer(), "doc_id long, score double")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
