@@ -33,7 +33,7 @@ STRETCH = 32
 BUCKET_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
-_REQUEST = "bucket long, shard long, lengths binary, docs binary, words binary"
+_REQUEST = "bucket long, shard long, n_stretches long, lengths binary, docs binary, words binary"
 _ANSWER = "bucket long, shard long, earlier binary"
 
 
@@ -87,10 +87,18 @@ class _Stretches:
         key = np.add.reduceat(salted, np.cumsum(length) - length) if len(length) else np.zeros(0, np.uint64)
         _, self.chosen, self.copy_of = np.unique(mix(key) + length.astype(np.uint64), return_index=True, return_inverse=True)
         shard = (mix(anchor[first][self.chosen]) % np.uint64(n_shards)).astype(np.int64)
-        self.order = np.argsort(shard, kind="stable")
+        self.order = np.lexsort((self.chosen, shard))
         self.shard = shard[self.order]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+
+
 def _ask(bucket: int, docs: pa.Table, n_shards: int, window: int) -> pa.Table:
     s = _Stretches(docs, n_shards, window)
     picked = s.chosen[s.order]
@@ -104,21 +112,21 @@ def _ask(bucket: int, docs: pa.Table, n_shards: int, window: int) -> pa.Table:
         {
             "bucket": pa.array(np.full(len(shards), bucket), pa.int64()),
             "shard": pa.array(shards, pa.int64()),
-            "lengths": pa.array([length[i:j].astype(np.int32).tobytes() for i, j in zip(at, to)], pa.binary()),
-            "docs": pa.array([s.doc[picked[i:j]].tobytes() for i, j in zip(at, to)], pa.binary()),
-            "words": pa.array([words[word_at[i] : word_at[j]].tobytes() for i, j in zip(at, to)], pa.binary()),
+            "n_stretches": pa.array(to - at, pa.int64()),
+            "lengths": pa.array([_packed(length[i:j].astype(np.uint8)) for i, j in zip(at, to)], pa.binary()),
+            "docs": pa.array([_packed(np.diff(s.doc[picked[i:j]], prepend=0)) for i, j in zip(at, to)], pa.binary()),
+            "words": pa.array([_packed(words[word_at[i] : word_at[j]]) for i, j in zip(at, to)], pa.binary()),
         }
     )
 
 
-def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _search(requests: pa.Table, window: int) -> pa.Table:
     """Build the index of a shard's stretches and look every window up in it."""
-    length = _joined(requests["lengths"], np.int32).astype(np.int64)
-    docs, words = _joined(requests["docs"], np.int64), _joined(requests["words"], np.uint32)
+    sizes = requests["n_stretches"].to_pylist()
+    lengths = [_unpacked(x, n, np.uint8).astype(np.int64) for x, n in zip(requests["lengths"].to_pylist(), sizes)]
+    docs = np.concatenate([np.cumsum(_unpacked(x, n, np.int64)) for x, n in zip(requests["docs"].to_pylist(), sizes)])
+    words = [_unpacked(x, int(n.sum()), np.uint32) for x, n in zip(requests["words"].to_pylist(), lengths)]
+    length, words = np.concatenate(lengths), np.concatenate(words)
     begin = np.cumsum(length) - length
     n_windows = length - window + 1
     first_bit = np.cumsum(n_windows) - n_windows
@@ -151,7 +159,6 @@ def _search(requests: pa.Table, window: int) -> pa.Table:
         smallest = least[np.searchsorted(ranges, low)]
         earlier[first_bit[kept][owner] + start - at[owner]] = smallest < docs[kept][owner]
 
-    sizes = [len(x) // 4 for x in requests["lengths"].to_pylist()]
     stops = np.append(first_bit, len(earlier))[np.cumsum(sizes)]
     parts = [np.packbits(p).tobytes() for p in np.split(earlier, stops[:-1])]
     return pa.table({"bucket": requests["bucket"], "shard": requests["shard"], "earlier": pa.array(parts, pa.binary())})
