@@ -21,6 +21,7 @@ from cohortmine.functions.columns import (
     row_count,
     strong_flag,
 )
+from cohortmine.operators.baskets import item_combinations
 
 
 def strong_expression(expression: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
@@ -148,10 +149,10 @@ def approx_carrier_counts(
     set is ever materialised.  ``lg_config_k=14`` gives about 0.8% relative
     standard error; small groups are counted nearly exactly.
     """
-    carriers = strong.select("patient_id", "gene_id").distinct()
     diag = diagnoses.select("patient_id", "disease").distinct()
     return (
-        carriers.join(diag, "patient_id")
+        strong.select("patient_id", "gene_id")
+        .join(diag, "patient_id")
         .groupBy("disease", "gene_id")
         .agg(F.hll_sketch_agg("patient_id", lg_config_k).alias("sketch"))
         .select(
@@ -182,27 +183,25 @@ def patient_gene_baskets(
     pairs = strong.select(F.col(patient_col).alias("patient_id"), gene.alias("gene")).where(
         F.col("gene").isNotNull()
     )
-    return (
-        pairs.join(cohort_ids.select("patient_id").distinct(), "patient_id", "left_semi")
-        .groupBy("patient_id")
-        .agg(F.sort_array(F.collect_set("gene")).alias("genes"))
-    )
+    # Reduce before joining: one row per patient meets the cohort.
+    baskets = pairs.groupBy("patient_id").agg(F.sort_array(F.collect_set("gene")).alias("genes"))
+    return baskets.join(cohort_ids.select("patient_id").distinct(), "patient_id", "left_semi")
 
 
 def disease_gene_enrichment(strong: DataFrame, diagnoses: DataFrame, measured: DataFrame) -> DataFrame:
     """Per disease and gene: carrier share within the diagnosis group over the share among all measured patients.
 
-    ``measured`` holds the patient ids with any measurement.  A ``lift``
+    ``measured`` holds the patient ids with any measurement; both shares are of
+    measured patients.  A ``lift``
     above 1 marks a gene that is strongly expressed more often in that
     cancer than across everyone measured.
     """
-    share = disease_gene_carrier_share(strong, diagnoses)
     ids = measured.select("patient_id").distinct()
+    share = disease_gene_carrier_share(strong, diagnoses.join(ids, "patient_id", "left_semi"))
     n_measured = ids.count()
     overall = (
         strong.select("patient_id", "gene_id")
         .distinct()
-        .join(ids, "patient_id", "left_semi")
         .groupBy("gene_id")
         .agg(row_count().alias("n_carriers_all"))
     )
@@ -230,3 +229,25 @@ def row_grain_transactions(
     gene = decimal_int(gene_col) if integer_genes else F.col(gene_col)
     rows = strong.select("patient_id", gene.alias("gene")).where(F.col("gene").isNotNull())
     return rows.join(diagnoses.select("patient_id"), "patient_id").select(F.array("gene").alias("items"))
+
+
+def comorbidity_sets(patients: DataFrame) -> DataFrame:
+    """Every two or three diseases that some patient has together, against chance.
+
+    All distinct diseases of a patient count, as written.  ``expected`` is the number of
+    patients that would have the set if diseases were independent, and ``ratio`` is
+    ``n_patients`` over it.  Patients without a disease field are left out.
+    """
+    tokens = F.array_remove(F.array_distinct(F.split("diseases", " ")), "")
+    lists = patients.where(F.col("diseases").isNotNull()).select(F.sort_array(tokens).alias("items"))
+    n = float(max(1, lists.count()))
+    single = item_combinations(lists, 1).select(F.get("itemset", 0).alias("disease"), (F.col("n_baskets") / n).alias("share"))
+    sets = item_combinations(lists, 2).union(item_combinations(lists, 3)).toDF("diseases", "n_patients")
+    expected = F.lit(n)
+    for place in range(3):
+        share = single.toDF(f"disease_{place}", f"share_{place}")
+        sets = sets.join(share, F.get("diseases", place) == F.col(f"disease_{place}"), "left")
+        expected = expected * F.coalesce(f"share_{place}", F.lit(1.0))
+    return sets.select(
+        "diseases", F.size("diseases").alias("size"), "n_patients", expected.alias("expected"), (F.col("n_patients") / expected).alias("ratio")
+    )

@@ -32,6 +32,7 @@ every group in the same jobs with per-group denominators.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,18 @@ from cohortmine.session import materialize
 # Largest lookup table broadcast to every task without further checks.
 BROADCAST_ROWS = 200_000
 
+# Item combinations that one task expands at once.
+TASK_COMBINATIONS = 1_000_000
 
-# Largest number of frequent itemsets a mining run produces before it raises
-# (it never truncates a result).
-MAX_ITEMSETS = 20_000_000
+
+def spread(baskets: DataFrame, n_baskets: int, n_items: int) -> DataFrame:
+    """Deal baskets over tasks by the item pairs they will expand to, not by their bytes.
+
+    ``n_items`` is the number of items in all baskets.
+    """
+    pairs = n_items * n_items / max(1, n_baskets)
+    slots = baskets.sparkSession.sparkContext.defaultParallelism
+    return baskets.repartition(max(slots, math.ceil(pairs / TASK_COMBINATIONS)))
 
 
 def maybe_broadcast(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -89,7 +98,7 @@ def mine_itemsets(
     strict_above_one: bool = False,
     keys: tuple[str, ...] = (),
     items: str = "items",
-    max_itemsets: int | None = MAX_ITEMSETS,
+    max_itemsets: int | None = None,
 ) -> Mined:
     """Mine all itemsets of 1 to ``max_size`` items (no cap when ``None``).
 
@@ -98,9 +107,8 @@ def mine_itemsets(
     ``strict_above_one`` sets of two or more items must exceed it instead.
     The ratio is compared in double precision, never a rounded count.
 
-    When more than ``max_itemsets`` frequent itemsets have been found
-    (``None`` for no bound) a ``ValueError`` is raised; a partial result is
-    never returned.
+    There is no limit on the number of itemsets unless ``max_itemsets`` sets
+    one; beyond it a ``ValueError`` is raised, never a partial result.
     """
     s = validate_support(min_support)
     keys = tuple(keys)
@@ -163,12 +171,14 @@ def mine_itemsets(
         kept = numbered.select(*keys, "tid", F.explode("items").alias("item")).join(
             maybe_broadcast(f1.select(*keys, "item"), n_f1), [*keys, "item"], "left_semi"
         )
-        pruned = materialize(
+        pruned = (
             kept.groupBy(*keys, "tid")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
             .where(F.size("rest") >= 2)
             .drop("tid")
         )
+        n_items = f1.agg(F.sum("support_count")).first()[0]
+        pruned = materialize(spread(pruned, n_total, n_items))
         seeds = pruned.select(*keys, F.array().cast(pruned.schema["rest"].dataType).alias("itemset"), "rest")
         rows = _extend(seeds, keys).where(F.size("rest") > 0)
         size = 1
@@ -245,7 +255,9 @@ def itemset_support(tx: DataFrame, itemsets: DataFrame, itemset: str = "itemset"
     occ = numbered.select("tid", F.explode("items").alias("item")).join(
         maybe_broadcast(needed, n_needed), "item", "left_semi"
     )
-    pruned = materialize(occ.groupBy("tid").agg(F.sort_array(F.collect_list("item")).alias("rest")).drop("tid"))
+    pruned = occ.groupBy("tid").agg(F.sort_array(F.collect_list("item")).alias("rest")).drop("tid")
+    size = tx.agg(F.count("*"), F.sum(F.size("items"))).first()
+    pruned = materialize(spread(pruned, size[0], size[1] or 0))
     rows = pruned.select(F.array().cast(item_type).alias("itemset"), "rest")
 
     found = []

@@ -53,9 +53,11 @@ def fit_status_model(data: DataFrame, reg_param: float = 0.01, max_iter: int = 1
     """Fit on the training fold and report held-out AUC, accuracy and the majority-class baseline."""
     train = data.where(~held_out())
     test = data.where(held_out())
+    # Without a size the vocabulary would keep the commonest genes only.
+    n_genes = train.select(F.explode("genes").alias("gene")).agg(F.count_distinct("gene")).first()[0]
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="genes", outputCol="features", binary=True),
+            CountVectorizer(inputCol="genes", outputCol="features", binary=True, vocabSize=max(1, n_genes)),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
         ]
     )

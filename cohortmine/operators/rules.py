@@ -9,11 +9,6 @@ from cohortmine.operators.baskets import validate_support
 from cohortmine.operators.itemsets import maybe_broadcast
 
 
-# Largest number of candidate rules (sum of 2^n - 2 over the itemsets) a call
-# will expand; beyond it the call raises instead of filling shuffle storage.
-MAX_CANDIDATE_RULES = 200_000_000
-
-
 def candidate_rule_count(itemsets: DataFrame) -> int:
     """Number of (antecedent, consequent) splits of the itemsets with two or more items."""
     total = (
@@ -28,7 +23,7 @@ def association_rules(
     itemsets: DataFrame,
     min_confidence: float = 0.5,
     keys: tuple[str, ...] = (),
-    max_candidates: int | None = MAX_CANDIDATE_RULES,
+    max_candidates: int | None = None,
 ) -> DataFrame:
     """Rules ``A -> I \\ A`` for every itemset I of two or more items and proper subset A.
 
@@ -40,9 +35,8 @@ def association_rules(
     allows).  Confidence is ``count(I) / count(A)`` and must exceed
     ``min_confidence`` strictly.  Consequents may hold several items.
 
-    The number of candidate rules is counted first; above ``max_candidates``
-    (``None`` for no bound) a ``ValueError`` is raised rather than returning
-    a partial result.
+    With ``max_candidates`` the candidate rules are counted first, and a
+    ``ValueError`` is raised above that number rather than a partial result returned.
     """
     c = validate_support(min_confidence, "min_confidence")
     if max_candidates is not None:

@@ -55,13 +55,10 @@ def sampled_frequent_itemsets(
     profile = tx.select(F.explode("items").alias("item")).agg(F.count_distinct("item")).first()[0]
     n_total = tx.count()
     needed = required_sample_size(int(profile or 0), max_size, error, 0.9 * failure)
-    if n_total <= needed:
-        sample = tx
-    else:
-        # The expected size exceeds ``needed`` by 3.1 standard deviations,
-        # so a shortfall has probability below failure / 10.
-        target = needed + 3.1 * math.sqrt(needed)
-        fraction = min(1.0, target / n_total)
-        sample = materialize(tx.sample(withReplacement=False, fraction=fraction, seed=seed))
+    # The expected size exceeds ``needed`` by 3.1 standard deviations,
+    # so a shortfall has probability below failure / 10.
+    target = needed + 3.1 * math.sqrt(needed)
+    fraction = min(1.0, target / max(1, n_total))
+    sample = materialize(tx.sample(withReplacement=False, fraction=fraction, seed=seed))
     mined = mine_itemsets(sample, s, max_size)
     return mined.itemsets.select("itemset", "size", "support")

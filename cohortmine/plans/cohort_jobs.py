@@ -159,6 +159,11 @@ def gene_target_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gene_target_support(materialize(gene_baskets(expression, patients)), genes)
 
 
+def comorbidity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which two or three diseases patients have together, and how far that exceeds chance."""
+    return C.comorbidity_sets(load_table(spark, data_dir, "patients"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the tables registered as views).  Each
 # constant states what the job of the same name returns; the tests compare.

@@ -154,3 +154,29 @@ def disease_rules(
     tx = _disease_transactions(spark, data_dir)
     itemsets = mine_itemsets(tx, min_support, max_size, keys=("disease",)).itemsets
     return association_rules(itemsets, min_confidence, keys=("disease",))
+
+
+def disease_pair_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.3, min_confidence: float = 0.5
+) -> DataFrame:
+    """Which gene suggests which other within each cancer diagnosis group.
+
+    One row per ordered pair of genes that at least ``min_support`` of the group's
+    baskets hold together, with ``confidence`` above ``min_confidence`` and ``lift``, the
+    confidence over the second gene's share in the group.  The result has at most one
+    row per group and pair of genes, however few patients a group has.
+    """
+    tx = _disease_transactions(spark, data_dir)
+    mined = mine_itemsets(tx, min_support, 2, keys=("disease",))
+    rules = association_rules(mined.itemsets, min_confidence, keys=("disease",))
+    single = mined.itemsets.where("size = 1").select(
+        "disease", F.col("itemset").alias("consequent"), F.col("support").alias("share")
+    )
+    return rules.join(single, ["disease", "consequent"]).select(
+        "disease",
+        F.get("antecedent", 0).alias("gene"),
+        F.get("consequent", 0).alias("suggests"),
+        "support_count",
+        "confidence",
+        (F.col("confidence") / F.col("share")).alias("lift"),
+    )

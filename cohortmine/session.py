@@ -39,8 +39,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder, setting one only when none is set.
 
     ``spark.checkpoint.dir`` (or an earlier ``setCheckpointDir``) wins.  When
-    neither exists, as in a bare local session, a folder below the SQL
-    warehouse is used, which is shared storage on a cluster.
+    neither exists, a local session uses a folder below the SQL warehouse and a
+    cluster session raises, as executors can't read each other's local folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{_strip(warehouse)}/_checkpoints"
     sc.setCheckpointDir(configured)

@@ -157,7 +157,7 @@ def _tokens(line: Column, separators: str) -> Column:
 
 
 def _tag_basket_lines(lines: DataFrame) -> DataFrame:
-    tokens = _tokens(F.col("line"), "[ \t]+")
+    tokens = _tokens(F.btrim("line", F.lit(" \t\r\n\u000b\f")), "[ \t]+")
     values = F.transform(tokens, lambda t: decimal_int(t, signed=True))
     tagged = lines.select(*LINE_KEYS, "line", tokens.alias("tokens"), values.alias("values")).where(
         F.size("tokens") > 0
@@ -240,16 +240,23 @@ def read_patients(spark, path: str) -> DataFrame:
     return parse_patient_lines(read_lines(spark, path)).drop("file_name", "line_no")
 
 
-def read_baskets(spark, path: str, item_type: str = "int") -> DataFrame:
+def read_baskets(spark, path: str, item_type: str = "int", on_bad: str = "fail") -> DataFrame:
     """One canonical basket per non-blank line of transaction files.
 
-    ``item_type="int"`` reads decimal-integer items and drops lines holding
-    another token; ``"string"`` keeps every token as a text item.  Each
+    ``item_type="int"`` reads decimal-integer items; ``on_bad`` decides whether a
+    line with another token raises (``"fail"``) or is skipped (``"drop"``).
+    ``"string"`` keeps every token as a text item.  Each
     basket gets a generated ``basket_id``; identical lines stay separate.
     """
+    if on_bad not in ("fail", "drop"):
+        raise ValueError("on_bad must be 'fail' or 'drop'")
     lines = read_lines(spark, path)
     if item_type == "int":
-        rows = parse_basket_lines(lines).rows
+        parsed = parse_basket_lines(lines)
+        bad = parsed.quarantine.select("file_name", "line").limit(1).collect() if on_bad == "fail" else []
+        if bad:
+            raise ValueError(f"item that is no integer in {bad[0]['file_name']}: {bad[0]['line']!r}")
+        rows = parsed.rows
     elif item_type == "string":
         rows = parse_text_baskets(lines)
     else:

@@ -33,9 +33,14 @@ from cohortmine.sources import text as T
 from cohortmine.sources.tables import EXPRESSION_SCHEMA, LINES_SCHEMA
 
 
+# Files are never too old to be read; the file source's default would skip
+# those a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
+
 def expression_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Measurements landing as Parquet files, read in arrival (file modification) order."""
-    reader = spark.readStream.schema(EXPRESSION_SCHEMA)
+    reader = spark.readStream.schema(EXPRESSION_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -54,12 +59,26 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """The table at ``path``, or ``empty`` while nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return empty
 
 
+def _refuse_new_start(spark: SparkSession, checkpoint_dir: str, table_dir: str) -> None:
+    """Batches are numbered by the checkpoint, so a new one must not write over an existing table."""
+
+    def exists(path: str) -> bool:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+    if exists(table_dir) and not exists(f"{checkpoint_dir}/metadata"):
+        raise ValueError(f"{table_dir} was written with another checkpoint than {checkpoint_dir}; use that one or a new table")
+
+
 def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -180,13 +199,19 @@ def start_expression_file_ingest(
 
     Good lines go to ``table_dir`` and unparsable ones to ``quarantine_dir``,
     each below a ``batch_id=<n>`` folder that a replay of the batch replaces.
-    The file source remembers processed files in the checkpoint, so a file
-    seen again after a restart is not parsed twice.
+    The file source remembers processed files in the checkpoint.  A file
+    delivered again under a new path adds nothing: lines whose ``file_name``
+    and ``line_no`` an earlier batch has handled are left out.
     """
-    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    _refuse_new_start(spark, checkpoint_dir, table_dir)
+    keys = ["file_name", "line_no"]
+    handled = spark.createDataFrame([], "file_name string, line_no bigint, batch_id int")
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = T.parse_expression_lines(batch)
+        earlier = [_read_or_empty(spark, path, handled).select(*keys, "batch_id") for path in (table_dir, quarantine_dir)]
+        earlier = earlier[0].union(earlier[1]).where(F.col("batch_id") < batch_id)
+        parsed = T.parse_expression_lines(materialize(batch.join(earlier, keys, "left_anti")))
         parsed.rows.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
         parsed.quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
@@ -278,6 +303,7 @@ def start_patient_baskets_upsert(
     same folders, so it is harmless; readers only see logged versions.
     Older versions are kept (the job never deletes what earlier runs wrote).
     """
+    _refuse_new_start(spark, checkpoint_dir, table_dir)
     cohort = static_diagnoses(patients).select("patient_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
