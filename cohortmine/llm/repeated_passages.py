@@ -3,7 +3,7 @@
 A word goes if it lies in a run of 13 words that also stands in a document with a smaller
 ``doc_id``.  Copies are found with FM-indexes, one per shard of the corpus.
 
-Shards are made by content.  The smallest hash of four words inside a window is its
+Shards are made by content.  The smallest hash of three words inside a window is its
 anchor, and neighbouring windows mostly share it; such a stretch of text goes to the
 shard of its anchor.  Equal windows have equal anchors, so all copies of a window meet in
 one shard, and every stretch is searched in a single index, however large the corpus is.
@@ -27,7 +27,7 @@ from cohortmine.llm.words import hash_words, mix
 from cohortmine.sources.tables import load_table
 
 WINDOW = 13
-ANCHOR = 4
+ANCHOR = 3
 # Windows of a stretch at most; longer ones are cut.
 STRETCH = 32
 BUCKET_BYTES = 8 << 20
