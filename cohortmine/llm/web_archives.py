@@ -11,6 +11,7 @@ runs are cut into key ranges, and one task per range merges its runs with a lose
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import math
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmine.llm.rows import broadcast_if_small
 from cohortmine.session import materialize, scratch_dir
 from cohortmine.sources.tables import load_table
 
@@ -62,7 +64,7 @@ def capture_records(pages: DataFrame) -> DataFrame:
         .where("n > 1")
         .drop("n")
     )
-    return records.join(equal, "payload_digest", "left")
+    return records.join(broadcast_if_small(materialize(equal)), "payload_digest", "left")
 
 
 def _record_text() -> Column:
@@ -101,6 +103,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         .sortWithinPartitions("url_key", "date", "page_id")
         .select(_record_text().alias("value"))
         .write.option("lineSep", _END)
+        .option("compression", "gzip")
         .text(path)
     )
 
@@ -147,7 +150,7 @@ def _columns(rows: list[tuple]) -> pa.RecordBatch:
 def _read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = list(_read_archive(path.as_py(), content.as_py()))
+            rows = list(_read_archive(path.as_py(), gzip.decompress(content.as_py())))
             if rows:
                 yield _columns(rows)
 
@@ -209,7 +212,7 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
 
     The order is global: partition after partition, row after row.  Every stored payload
     is read in full and checked against its digest.  ``archive`` and ``offset`` locate the
-    record.
+    record in its unpacked archive.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     captures = materialize(files.mapInArrow(_read_all, _INDEX))
