@@ -64,7 +64,9 @@ def find_formats(text: str) -> list[tuple[str, int, int]]:
     spans = [("email", *span) for span in _emails(text)]
     if not _DIGIT.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    # Parts may have any number of leading zeros.
+    parts = ((m, [p.lstrip("0") for p in m[0].split(".")]) for m in _IP.finditer(text))
+    spans += [("ip", *m.span()) for m, own in parts if all(len(p) < 4 and int(p or 0) < 256 for p in own)]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):

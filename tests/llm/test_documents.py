@@ -220,6 +220,7 @@ def test_personal_data(spark, docs, empty):
     kinds = [(kind, text[i:j]) for kind, i, j in find_formats(text)]
     card = ("card", "4111 1111 1111 1111")
     assert kinds == [("email", "a.b@c-d.org"), ("ip", "10.0.0.255"), card, ("phone", "+1 (555) 123-4567")]
+    assert find_formats("0" * 5000 + ".1.2.3") == [("ip", 0, 5006)]
     rows = [(i, f'text {i} secret key = "{hashlib.sha1(str(i).encode()).hexdigest()}" end') for i in range(9)]
     rows.append((9, 'other secret key = "short7x" end'))
     found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
