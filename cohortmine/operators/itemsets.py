@@ -46,6 +46,9 @@ from cohortmine.session import materialize
 # Largest lookup table broadcast to every task without further checks.
 BROADCAST_ROWS = 200_000
 
+# Shares that candidate generation cuts the itemsets with one common part into.
+COMMON_SHARES = 16
+
 # Item combinations that one task expands at once.
 TASK_COMBINATIONS = 1_000_000
 
@@ -294,7 +297,9 @@ def extend_itemsets(itemsets: DataFrame, prune: bool = True, itemset: str = "ite
     is produced once per pair of its k-subsets that are listed, so with
     ``prune`` (every k-subset listed) its pair count must be k(k+1)/2.
     The input is a frequent-itemset table, whose size is bounded by the
-    support threshold rather than by the data volume.
+    support threshold rather than by the data volume.  An item in many sets
+    makes one value of the first column hot, so one side is cut into shares by
+    its other item and the other side is sent to each share.
     """
     sets = itemsets.select(canonical_items(itemset).alias("itemset")).distinct()
     sides = sets.select(
@@ -305,9 +310,10 @@ def extend_itemsets(itemsets: DataFrame, prune: bool = True, itemset: str = "ite
         F.col("item"),
         F.size("itemset").alias("k"),
     )
-    left = sides.alias("l")
-    right = sides.alias("r")
-    unions = left.join(right, (F.col("l.common") == F.col("r.common")) & (F.col("l.item") < F.col("r.item"))).select(
+    left = sides.withColumn("share", F.pmod(F.xxhash64("item"), F.lit(COMMON_SHARES)).cast("int")).alias("l")
+    right = sides.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(COMMON_SHARES - 1)))).alias("r")
+    same = (F.col("l.common") == F.col("r.common")) & (F.col("l.share") == F.col("r.share"))
+    unions = left.join(right, same & (F.col("l.item") < F.col("r.item"))).select(
         F.sort_array(F.concat(F.col("l.common"), F.array(F.col("l.item"), F.col("r.item")))).alias("itemset"),
         F.col("l.k").alias("k"),
     )

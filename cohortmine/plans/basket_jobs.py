@@ -105,7 +105,7 @@ def itemsets_by_support(
     itemsets = mine_itemsets(basket_transactions(spark, data_dir), min_support, max_size).itemsets
     out = job_dir(spark, "itemsets_by_support", output_dir)
     table = write_table(_by_support(itemsets), f"{out}/table")
-    write_support_report(itemsets, f"{out}/report")
+    write_support_report(table, f"{out}/report")
     return table.orderBy(F.desc("support_count"))
 
 

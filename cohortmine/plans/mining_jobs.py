@@ -21,13 +21,12 @@ from cohortmine.sources.sinks import write_baskets, write_report, write_rules, w
 from cohortmine.sources.tables import load_table
 
 
-def write_support_report(itemsets: DataFrame, path: str) -> DataFrame:
-    """Write the per-support-count report ``count<TAB>item<TAB>...<TAB>``, highest count first.
+def write_support_report(report: DataFrame, path: str) -> None:
+    """Write rows of ``itemsets_by_support`` as ``count<TAB>item<TAB>...<TAB>``, highest count first.
 
     The lines are globally sorted and written by many tasks; reading the
     part files in name order gives the report order.
     """
-    report = itemsets_by_support(itemsets)
     write_report(
         report,
         ["support_count", F.col("items").cast("array<string>")],
@@ -35,7 +34,6 @@ def write_support_report(itemsets: DataFrame, path: str) -> DataFrame:
         path,
         trailing_tab=True,
     )
-    return report
 
 
 def _transactions(spark: SparkSession, data_dir: str, out: str, grain: str, integer_genes: bool) -> DataFrame:
@@ -78,7 +76,7 @@ def gene_itemsets(
     baskets = _transactions(spark, data_dir, out, grain, integer_genes=True)
     mined = mine_itemsets(baskets, min_support, iterations)
     itemsets = write_table(mined.itemsets, f"{out}/itemsets")
-    write_support_report(itemsets, f"{out}/report")
+    write_support_report(itemsets_by_support(itemsets), f"{out}/report")
     return itemsets
 
 

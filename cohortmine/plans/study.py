@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortmine.functions.columns import CANCERS, STRONG_THRESHOLD
 from cohortmine.operators import cohort as C
 from cohortmine.operators.itemsets import mine_itemsets
+from cohortmine.operators.reports import itemsets_by_support
 from cohortmine.operators.rules import association_rules
 from cohortmine.plans.mining_jobs import write_support_report
 from cohortmine.sources import text as T
@@ -48,7 +49,7 @@ def study(
     baskets = write_table(C.patient_gene_baskets(strong, cohort, True), f"{output_dir}/job2/baskets")
     itemsets = mine_itemsets(baskets.select(F.col("genes").alias("items")), min_support, iterations).itemsets
     itemsets = write_table(itemsets, f"{output_dir}/job2/itemsets")
-    write_support_report(itemsets, f"{output_dir}/job2/report")
+    write_support_report(itemsets_by_support(itemsets), f"{output_dir}/job2/report")
 
     baskets = write_table(C.patient_gene_baskets(strong, cohort, False), f"{output_dir}/job3/baskets")
     mined = mine_itemsets(

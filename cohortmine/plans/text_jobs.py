@@ -90,7 +90,7 @@ def basket_file_itemset_report(
     out = job_dir(spark, "basket_file_itemset_report", output_dir)
     itemsets = _file_itemsets(spark, data_dir, out, min_support, max_size)
     report = write_table(itemsets_by_support(itemsets), f"{out}/table")
-    write_support_report(itemsets, f"{out}/report")
+    write_support_report(report, f"{out}/report")
     return report.orderBy(F.desc("support_count"))
 
 
@@ -187,7 +187,7 @@ def gene_itemset_report_text(
         f"{out}/itemsets",
     )
     report = write_table(itemsets_by_support(itemsets), f"{out}/table")
-    write_support_report(itemsets, f"{out}/report")
+    write_support_report(report, f"{out}/report")
     return report.orderBy(F.desc("support_count"))
 
 
@@ -228,7 +228,7 @@ def gene_itemset_report_row_grain(
     pairs = C.row_grain_transactions(strong, C.cancer_diagnoses(patients))
     itemsets = write_table(mine_itemsets(pairs, min_support, iterations).itemsets, f"{out}/itemsets")
     report = write_table(itemsets_by_support(itemsets), f"{out}/table")
-    write_support_report(itemsets, f"{out}/report")
+    write_support_report(report, f"{out}/report")
     return report.orderBy(F.desc("support_count"))
 
 
