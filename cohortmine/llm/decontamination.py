@@ -19,7 +19,7 @@ from cohortmine.sources.tables import load_table
 WINDOW = 8
 # Consecutive windows that prove a copy: six windows are a passage of 13 words.
 MIN_WINDOWS = 6
-# Fixed words that a window needs, so that a row of numbers is no template.
+# Fixed words that the windows of a copy cover, so that a row of numbers is no template.
 MIN_FIXED = 4
 
 UNITS = (
@@ -60,31 +60,59 @@ def _kind(slot: Column) -> Column:
     return F.when(slot.startswith(_NUMBER) & ~slot.endswith(_UNIT), _UNIT).otherwise(F.substring(slot, 1, 1))
 
 
-def _windows(texts: DataFrame, key: str, n: int, step: int = 1) -> DataFrame:
-    """One row per window of ``n`` words that starts at a multiple of ``step``: ``key, place, template, slots``.
+def _windows(found: Column, reading: Column, lengths: dict[int, int] | Column) -> Column:
+    """The windows of a text's template words: an array of ``place, template, slots``.
 
-    ``template`` hashes the words with slots reduced to their type; ``slots`` holds
-    the slot words, types and values, in order.
+    ``lengths`` gives the step between windows for each length in words, or is one
+    length whose windows start at every word.  ``template`` hashes the words with
+    slots reduced to their type; ``slots`` holds the slot words, types and values,
+    in order.
     """
+    kinds = F.transform(found, lambda w: F.when(_is_slot(w), _kind(w)).otherwise(w))
+    steps = [(F.lit(n), step) for n, step in lengths.items()] if isinstance(lengths, dict) else [(lengths, 1)]
 
-    def windows(found: Column) -> Column:
-        kinds = F.transform(found, lambda w: F.when(_is_slot(w), _kind(w)).otherwise(w))
+    def windows(x: Column, n: Column, step: int) -> Column:
         last = F.size(found) - n
         starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
-        def window(x: Column, i: Column) -> Column:
+        def window(i: Column) -> Column:
             slots = F.when(x["has_slots"], F.filter(F.slice(found, i + 1, n), _is_slot))
-            template = F.xxhash64(F.slice(x["kinds"], i + 1, n))
+            template = F.xxhash64(reading, F.slice(x["kinds"], i + 1, n))
+            slots = F.coalesce(slots, F.array().cast("array<string>"))
             return F.struct(i.alias("place"), template.alias("template"), slots.alias("slots"))
 
-        return let(
-            F.struct(kinds.alias("kinds"), F.exists(found, _is_slot).alias("has_slots")),
-            lambda x: F.transform(starts, lambda i: window(x, i)),
-        )
+        return F.transform(starts, window)
+
+    return let(
+        F.struct(kinds.alias("kinds"), F.exists(found, _is_slot).alias("has_slots")),
+        lambda x: F.concat(*(windows(x, n, step) for n, step in steps)),
+    )
+
+
+def _document_windows(docs: DataFrame, readings: dict[int, dict[int, int]]) -> DataFrame:
+    """One row per window of each document: ``doc_id, place, template, slots``."""
+
+    def read(reading: int, lengths: dict[int, int]) -> Column:
+        return let(template_words(F.col("text")), lambda found: _windows(found, F.lit(reading), lengths))
+
+    windows = [read(reading, lengths) for reading, lengths in readings.items()]
+    return docs.select("doc_id", F.explode(F.concat(*windows)).alias("window")).select("doc_id", "window.*")
 
-    found = texts.select(key, F.explode_outer(let(template_words(F.col("text")), windows)).alias("window"))
-    slots = F.coalesce("window.slots", F.array().cast("array<string>"))
-    return found.select(key, "window.place", "window.template", slots.alias("slots"))
+
+def _proven(window: Column) -> Column:
+    """Whether ``needed`` of the matched ``places`` follow each other and cover enough fixed words."""
+
+    def extend(run: Column, place: Column) -> Column:
+        follows = place == run["last"] + 1
+        first = F.when(follows, run["first"]).otherwise(place)
+        added = F.get("fixed", place + window - 1).cast("int")
+        whole = F.size(F.filter(F.slice("fixed", place + 1, window), lambda is_fixed: is_fixed))
+        n_fixed = F.when(follows, run["n_fixed"] + added).otherwise(whole)
+        proven = run["proven"] | ((place - first + 1 >= F.col("needed")) & (n_fixed >= MIN_FIXED))
+        return F.struct(place.alias("last"), first.alias("first"), n_fixed.alias("n_fixed"), proven.alias("proven"))
+
+    none = F.struct(F.lit(-2).alias("last"), F.lit(0).alias("first"), F.lit(0).alias("n_fixed"), F.lit(False).alias("proven"))
+    return F.aggregate("places", none, extend, lambda run: run["proven"])
 
 
 def contaminated_documents(
@@ -94,30 +122,50 @@ def contaminated_documents(
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  An item is
     held if ``min_windows`` of its windows in a row, or all windows of a shorter item,
-    stand at one place of the document with consistent slots.  Items of fewer than
-    ``window`` words have no window and never match.  Null and empty texts match
-    nothing; rows without an id are ignored; a repeated row counts once.
+    stand at one place of the document with consistent slots and cover ``MIN_FIXED``
+    fixed words.  An item of fewer than ``window`` words is one window.  Where fixed
+    words are too few, the whole item must stand there with its own values.  Null and
+    empty texts match nothing; rows without an id are ignored; a repeated row counts once.
     """
-    items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    items = _windows(items, "item_id", window).where(F.size("slots") <= window - MIN_FIXED)
-    items = materialize(items.toDF("item_id", "item_place", "template", "item_slots"))
-    needed = items.groupBy("item_id").agg(F.least(F.count("*"), F.lit(min_windows)).cast("int").alias("needed"))
+    texts = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    item = F.struct("item_id", F.xxhash64("text").alias("version"), F.lit(0).alias("reading"))
+    items = texts.select(item.alias("item"), template_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    length = F.least(F.size("words"), F.lit(window))
+    n_windows = F.size("words") - length + 1
+    items = materialize(
+        items.select(
+            "item",
+            "words",
+            F.transform("words", lambda w: ~_is_slot(w)).alias("fixed"),
+            length.alias("length"),
+            n_windows.alias("item_windows"),
+            F.least(n_windows, F.lit(min_windows)).alias("needed"),
+        )
+    )
     # Every run of that many windows has one at a multiple of the shortest run.
-    shortest = needed.agg(F.min("needed")).first()[0]
+    readings: dict[int, dict[int, int]] = {}
+    for reading, n, shortest in items.groupBy("item.reading", "length").agg(F.min("needed")).collect():
+        readings.setdefault(reading, {})[n] = shortest
+    readings = readings or {0: {window: 1}}
+
+    own = F.explode(_windows(F.col("words"), F.col("item.reading"), F.col("length")))
+    parts = items.select("item", own.alias("window")).select("item", "window.*")
+    parts = materialize(parts.toDF("item", "item_place", "template", "item_slots"))
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    templates = broadcast_if_small(materialize(items.select("template").distinct()))
-    hit = _windows(docs, "doc_id", window, shortest or 1).join(templates, "template", "left_semi").select("doc_id")
+    templates = broadcast_if_small(materialize(parts.select("template").distinct()))
+    hit = _document_windows(docs, readings).join(templates, "template", "left_semi").select("doc_id")
     hit = materialize(hit.distinct())
 
-    found = _windows(docs.join(broadcast_if_small(hit), "doc_id", "left_semi"), "doc_id", window)
-    found = found.join(broadcast_if_small(items), "template").select(
+    every = {reading: dict.fromkeys(lengths, 1) for reading, lengths in readings.items()}
+    found = _document_windows(docs.join(broadcast_if_small(hit), "doc_id", "left_semi"), every)
+    found = found.join(broadcast_if_small(parts), "template").select(
         "doc_id",
-        "item_id",
+        "item",
         "item_place",
         (F.col("place") - F.col("item_place")).alias("start"),
         F.arrays_zip("item_slots", F.col("slots").alias("doc_slots")).alias("slots"),
     )
-    placed = found.groupBy("doc_id", "item_id", "start").agg(
+    placed = found.groupBy("doc_id", "item", "start").agg(
         F.sort_array(F.collect_set("item_place")).alias("places"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
@@ -125,13 +173,14 @@ def contaminated_documents(
     consistent = (F.size(F.array_distinct(F.col("slots.item_slots"))) == pairs) & (
         F.size(F.array_distinct(F.col("slots.doc_slots"))) == pairs
     )
-    steps = F.col("needed") - 1
-    in_a_row = F.exists(F.transform("places", lambda at, i: F.get("places", i + steps) - at), lambda gap: gap == steps)
+    word_for_word = (F.size("places") == F.col("item_windows")) & F.forall(
+        "slots", lambda s: s["item_slots"] == s["doc_slots"]
+    )
     return (
         placed.where(consistent)
-        .join(needed, "item_id")
-        .where(in_a_row)
-        .groupBy("doc_id", "item_id")
+        .join(broadcast_if_small(items.drop("words")), "item")
+        .where(_proven(F.col("length")) | word_for_word)
+        .groupBy("doc_id", "item.item_id")
         .agg(F.max(F.size("places")).cast("long").alias("n_windows"))
     )
 

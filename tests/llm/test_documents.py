@@ -183,6 +183,23 @@ def test_reparameterised_questions_are_found(spark, docs, empty):
     assert contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_questions_full_of_numbers_and_short_questions_are_found(spark):
+    mean = "What is the mean of {}, {}, {}, {} and {} to the nearest whole number?"
+    asked = [(1, mean.format(12, 15, 18, 21, 24)), (2, "What is the capital of France?"), (3, "7 + 8?"), (4, "1 2 3 4 5 6 7 8 9 10 11 12 13 14")]
+    rows = [
+        (1, "Try this. " + mean.format(12, 15, 18, 21, 24)),
+        (2, mean.format(3, 5, 8, 9, 11)),
+        (3, "Quiz: what is the capital of France? Paris."),
+        (4, "what is the capital"),
+        (5, "so 7 + 8 it is"),
+        (6, "so 7 + 9 it is"),
+        (7, " ".join(map(str, range(20, 60)))),
+    ]
+    items = spark.createDataFrame(asked, "item_id long, text string")
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2), (5, 3)}
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(5)
     x = rng.random((3000, 4))
