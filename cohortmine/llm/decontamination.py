@@ -35,15 +35,16 @@ _PUNCTUATION = r"[!-/:-@\[-`{-~\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u0
 _NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
 
 
-def template_words(text: Column) -> Column:
+def template_words(text: Column, every_capital: bool = False) -> Column:
     """The words of a text in template form.
 
     Case and punctuation are dropped.  A slot is one word: a mark of its type and
     its value.  A capitalised word counts as a name after a lower-case word or a
-    comma, not at the start of a sentence.
+    comma, and with ``every_capital`` also at the start of a sentence.
     """
     # Each pattern starts with the rare character and looks back from there.
-    name = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
+    before = r"(?<![\p{L}0-9]\p{P}?\p{Lu})" if every_capital else r"(?<=[\p{Ll},;] \p{Lu})"
+    name = rf"\p{{Lu}}{before}\p{{Ll}}+"
     number = r"[0-9](?<![\p{L}0-9][0-9])(?:[.,:/]?[0-9]+)*"
     unit = f"(?i:{'|'.join(UNITS)})\\b|%"
     text = F.regexp_replace(F.coalesce(text, F.lit("")), f"({name})", f"{_NAME}$1")
@@ -93,12 +94,31 @@ def _document_windows(docs: DataFrame, readings: dict[int, dict[int, int]]) -> D
     """One row per window of each document: ``doc_id, place, template, slots``."""
 
     def read(reading: int, lengths: dict[int, int]) -> Column:
-        return let(template_words(F.col("text")), lambda found: _windows(found, F.lit(reading), lengths))
+        return let(template_words(F.col("text"), reading == 1), lambda found: _windows(found, F.lit(reading), lengths))
 
     windows = [read(reading, lengths) for reading, lengths in readings.items()]
     return docs.select("doc_id", F.explode(F.concat(*windows)).alias("window")).select("doc_id", "window.*")
 
 
+def _item_readings(text: Column) -> Column:
+    """The readings of a benchmark text: an array of ``words, plain``.
+
+    A text that starts a sentence with a name is read a second time, with every
+    capitalised word as a slot.  A name is a word that also stands capitalised inside
+    a sentence; the others are ``plain`` and must have the same value in a copy.
+    """
+
+    def readings(x: Column) -> Column:
+        names = F.filter(x["inside"], _is_slot)
+        plain = F.array_except(F.filter(x["every"], lambda w: w.startswith(_NAME)), names)
+        first = F.struct(x["inside"].alias("words"), F.array().cast("array<string>").alias("plain"))
+        second = F.struct(x["every"].alias("words"), plain.alias("plain"))
+        n_slots = F.size(F.filter(x["every"], lambda w: _is_slot(w) & ~F.array_contains(plain, w)))
+        return F.when(n_slots > F.size(names), F.array(first, second)).otherwise(F.array(first))
+
+    return let(F.struct(template_words(text).alias("inside"), template_words(text, True).alias("every")), readings)
+
+
 def _proven(window: Column) -> Column:
     """Whether ``needed`` of the matched ``places`` follow each other and cover enough fixed words."""
 
@@ -128,15 +148,17 @@ def contaminated_documents(
     empty texts match nothing; rows without an id are ignored; a repeated row counts once.
     """
     texts = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
-    item = F.struct("item_id", F.xxhash64("text").alias("version"), F.lit(0).alias("reading"))
-    items = texts.select(item.alias("item"), template_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    items = texts.select("item_id", F.xxhash64("text").alias("version"), F.posexplode(_item_readings(F.col("text"))))
+    item = F.struct("item_id", "version", F.col("pos").alias("reading"))
+    items = items.select(item.alias("item"), "col.*").where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
     n_windows = F.size("words") - length + 1
     items = materialize(
         items.select(
             "item",
             "words",
-            F.transform("words", lambda w: ~_is_slot(w)).alias("fixed"),
+            "plain",
+            F.transform("words", lambda w: ~_is_slot(w) | F.array_contains("plain", w)).alias("fixed"),
             length.alias("length"),
             n_windows.alias("item_windows"),
             F.least(n_windows, F.lit(min_windows)).alias("needed"),
@@ -149,8 +171,8 @@ def contaminated_documents(
     readings = readings or {0: {window: 1}}
 
     own = F.explode(_windows(F.col("words"), F.col("item.reading"), F.col("length")))
-    parts = items.select("item", own.alias("window")).select("item", "window.*")
-    parts = materialize(parts.toDF("item", "item_place", "template", "item_slots"))
+    parts = items.select("item", "plain", own.alias("window")).select("item", "plain", "window.*")
+    parts = materialize(parts.toDF("item", "plain", "item_place", "template", "item_slots"))
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     templates = broadcast_if_small(materialize(parts.select("template").distinct()))
     hit = _document_windows(docs, readings).join(templates, "template", "left_semi").select("doc_id")
@@ -162,10 +184,12 @@ def contaminated_documents(
         "doc_id",
         "item",
         "item_place",
+        "plain",
         (F.col("place") - F.col("item_place")).alias("start"),
         F.arrays_zip("item_slots", F.col("slots").alias("doc_slots")).alias("slots"),
     )
-    placed = found.groupBy("doc_id", "item", "start").agg(
+    changed = F.exists("slots", lambda s: (s["item_slots"] != s["doc_slots"]) & F.array_contains("plain", s["item_slots"]))
+    placed = found.where(~changed).groupBy("doc_id", "item", "start").agg(
         F.sort_array(F.collect_set("item_place")).alias("places"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
     )
@@ -178,7 +202,7 @@ def contaminated_documents(
     )
     return (
         placed.where(consistent)
-        .join(broadcast_if_small(items.drop("words")), "item")
+        .join(broadcast_if_small(items.drop("words", "plain")), "item")
         .where(_proven(F.col("length")) | word_for_word)
         .groupBy("doc_id", "item.item_id")
         .agg(F.max(F.size("places")).cast("long").alias("n_windows"))

@@ -200,6 +200,19 @@ def test_questions_full_of_numbers_and_short_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2), (5, 3)}
 
 
+def test_questions_with_renamed_people_are_found(spark):
+    ask = "{0} buys 12 pens. {0} gives 4 pens to {1}. {2} many pens does {0} have now?"
+    items = spark.createDataFrame([(1, ask.format("Maria", "Jonas", "How"))], "item_id long, text string")
+    rows = [
+        (1, "How To Count. " + ask.format("Clara", "Peter", "How")),
+        (2, ask.format("Maria", "Jonas", "How").lower()),
+        (3, ask.format("Clara", "Clara", "How")),  # two people became one
+        (4, "Clara buys 12 pens. Then Clara goes home."),
+    ]
+    found = contaminated_documents(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert {r.doc_id for r in found.collect()} == {1}
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.default_rng(5)
     x = rng.random((3000, 4))
