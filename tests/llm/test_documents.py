@@ -132,6 +132,15 @@ def test_shards_are_exact_and_repeatable(docs, empty):
     assert sharding.shuffle_into_shards(empty).count() == 0
 
 
+def test_copies_are_shuffled_independently(spark):
+    twice = spark.range(2000).selectExpr("id AS doc_id", "'same' AS text", "explode(array(0, 0)) AS n")
+    found = sharding.shuffle_into_shards(twice, 4)
+    together = found.groupBy("doc_id").agg(F.countDistinct("shard").alias("shards")).where("shards = 1").count()
+    assert 400 < together < 600  # a quarter of the pairs, by chance
+    again = sharding.shuffle_into_shards(twice.repartition(7), 4)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, found.collect()))
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_bounds():
     rng = np.random.default_rng(4)
     draws = [sharding.draw_hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
