@@ -40,7 +40,11 @@ WINDOW = 8
 CACHE_WORDS = 500_000
 
 REPORTING = frozenset("said says say called calls quoted quote wrote writes term word insult dit sagt dijo".split())
-_WORD = re.compile(r"[^\W\d_][\w*@$!]*")
+# A word may begin with digits and symbols that stand for letters.
+_WORD = re.compile(r"(?<![\d_*@$!])[\d_*@$!]*+[^\W\d_][\w*@$!]*")
+_MARKS = "0123456789_*@$!"
+# Clean documents that make a word an ordinary one rather than a misspelled term.
+ORDINARY_DOCS = 3
 _QUOTES = frozenset("\"'«»“”„‘’")
 
 FEATURES = ("exact", "misspelled", "stems", "quoted", "distinct", "densest", "per_100_words")
@@ -52,7 +56,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
         for text, label in zip(batch["text"].to_pylist(), batch["y"].to_pylist()):
             terms = set()
-            for word in set(_WORD.findall((text or "").lower())):
+            for word in {w.lstrip(_MARKS) for w in _WORD.findall((text or "").lower())}:
                 terms.update(word[:k] for k in STEM_LENGTHS if k < len(word))
                 if len(word) >= STEM_LENGTHS[0]:
                     terms.add(word + "$")
@@ -94,15 +98,34 @@ def learn_lexicon(labelled: DataFrame, max_terms: int = LEXICON_TERMS) -> tuple[
     return [c[:-1] for c in chosen if c.endswith("$")], [c for c in chosen if not c.endswith("$")]
 
 
+def ordinary_words(labelled: DataFrame, terms: list[str], stems: list[str]) -> frozenset[str]:
+    """Words one edit from a term that clean documents use too, such as "boron" beside "moron"."""
+
+    def near_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = TermAutomaton(terms, stems)
+        for batch in _count_terms(batches):
+            words = batch["term"].to_pylist()
+            yield batch.filter(pa.array([w[-1] == "$" and automaton.match(w[:-1]) == "misspelled" for w in words], pa.bool_()))
+
+    totals = dict(labelled.groupBy(F.col("y").cast("int")).count().collect())
+    if not terms or not totals.get(0) or not totals.get(1):
+        return frozenset()
+    counts = labelled.select("text", "y").mapInArrow(near_terms, "term string, toxic long, clean long")
+    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    telling = F.col("toxic") / float(totals[1]) >= 5 * F.col("clean") / float(totals[0])
+    return frozenset(r.term[:-1] for r in counts.where((F.col("clean") >= ORDINARY_DOCS) & ~telling).collect())
+
+
 class TermAutomaton:
     """The lexicon's trie intersected with Levenshtein automata of distance one.
 
     A state is a set of pairs (trie node, edits made); transitions are computed when
     first needed.  ``match`` tells how a word matches: "exact", "misspelled", "stems"
-    or None.
+    or None.  ``ordinary`` words are never misspelled terms.
     """
 
-    def __init__(self, terms: list[str], stems: list[str]) -> None:
+    def __init__(self, terms: list[str], stems: list[str], ordinary: frozenset[str] = frozenset()) -> None:
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.kind: list[str | None] = [None]
         self.fuzzy: list[bool] = [False]
@@ -127,8 +150,7 @@ class TermAutomaton:
             child = self.children[node].get(letter)
             if child is not None:
                 after.add((child, edits))
-            # The first letter must be right: it keeps short walks short.
-            if not edits and node and self.fuzzy[node]:
+            if not edits and self.fuzzy[node]:
                 after.add((node, 1))  # a letter too many
                 for other in self.children[node].values():
                     if self.fuzzy[other]:
@@ -152,6 +174,8 @@ class TermAutomaton:
                 return "stems"
         if any(not edits and self.kind[node] == "exact" for node, edits in state):
             return "exact"
+        if word in self.ordinary:
+            return None
         for node, edits in state:
             whole = edits and self.kind[node] == "exact"
             cut = not edits and any(self.kind[c] == "exact" and self.fuzzy[c] for c in self.children[node].values())
@@ -160,9 +184,17 @@ class TermAutomaton:
         return None
 
 
-def _scanner(terms: list[str], stems: list[str]):
+def _scanner(terms: list[str], stems: list[str], ordinary: frozenset[str]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = TermAutomaton(terms, stems)
+        automaton = TermAutomaton(terms, stems, ordinary)
+
+        def match(word: str) -> str | None:
+            bare = word.lstrip(_MARKS)
+            kind = automaton.match(bare) or automaton.match(bare.rstrip("*@$!"))
+            if kind or bare == word or bare in automaton.ordinary:
+                return kind
+            return automaton.match(word) or automaton.match(word.strip("*@$!"))
+
         known: dict[str, str | None] = {}
         for batch in pieces(batches):
             rows = []
@@ -176,7 +208,7 @@ def _scanner(terms: list[str], stems: list[str]):
                     else:
                         if len(known) >= CACHE_WORDS:
                             known.clear()
-                        kind = known[word] = automaton.match(word) or automaton.match(word.rstrip("*@$!"))
+                        kind = known[word] = match(word)
                     if kind:
                         hits.append((place, word, kind))
                 rows.append(_describe(text, words, hits) if hits else [0.0] * len(FEATURES))
@@ -213,8 +245,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     every document gets the same score.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    terms, stems = learn_lexicon(labelled_rows(docs, labels, "toxic", LEXICON_ROWS))
-    table = materialize(docs.mapInArrow(_scanner(terms, stems), "doc_id long, statistics array<double>"))
+    labelled = materialize(labelled_rows(docs, labels, "toxic", LEXICON_ROWS).select("text", "y"))
+    terms, stems = learn_lexicon(labelled)
+    ordinary = ordinary_words(labelled, terms, stems)
+    table = materialize(docs.mapInArrow(_scanner(terms, stems, ordinary), "doc_id long, statistics array<double>"))
     rows = labelled_rows(table, labels, "toxic").select("statistics", "y").toPandas()
     x = np.array(rows["statistics"].tolist(), dtype=float).reshape(-1, len(FEATURES))
     trees = fit_trees(x, rows["y"].to_numpy(dtype=float))

@@ -254,6 +254,13 @@ def test_misspelled_terms():
     assert [automaton.match(w) for w in words] == kinds
 
 
+def test_terms_misspelled_at_the_front():
+    automaton = toxicity.TermAutomaton(["idiot", "moron"], [], frozenset({"oron"}))
+    words = "ldiot 1diot xidiot diot oron ldiut".split()
+    assert [automaton.match(w) for w in words] == ["misspelled"] * 4 + [None] * 2
+    assert toxicity._WORD.findall("you 1diot, @diot 123 *x*") == ["you", "1diot", "@diot", "*x*"]
+
+
 def test_personal_data(spark, docs, empty):
     text = "x a.b@c-d.org, 10.0.0.255; 10.0.0.256; 4111 1111 1111 1111; 4111 1111 1111 1112; +1 (555) 123-4567 a@b"
     kinds = [(kind, text[i:j]) for kind, i, j in find_formats(text)]
