@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmine.functions.columns import canonical_items
+from cohortmine.functions.columns import canonical_items, is_strong
 from cohortmine.operators import applied_rules as A
 from cohortmine.operators import cohort as C
 from cohortmine.operators import measurements as M
 from cohortmine.operators.itemsets import itemset_support, mine_itemsets
 from cohortmine.operators.modules import item_modules
 from cohortmine.operators.rules import association_rules
+from cohortmine.operators.sequences import frequent_sequences, gene_onsets
 from cohortmine.plans.cohort_jobs import gene_baskets
 from cohortmine.session import job_dir, materialize
 from cohortmine.sources.sinks import write_table
@@ -165,3 +168,17 @@ SELECT disease, gene_id, n_strong, n_weak, mean_strong, mean_weak,
   round((mean_strong - mean_weak) / nullif(sqrt(v_strong / n_strong + v_weak / n_weak), 0), 6) AS t
 FROM stats WHERE n_strong >= 2 AND n_weak >= 2
 """
+
+
+def strong_gene_sequences(
+    spark: SparkSession, data_dir: str, largest_gap_days: int = 90, min_support: float = 0.001, max_size: int = 10
+) -> DataFrame:
+    """Genes that turn strong one after another in cancer patients, each soon after the one before.
+
+    A gene turns strong at its earliest strong measurement.  A sequence needs two patients
+    and the share ``min_support`` of all cohort patients with a strong gene.
+    """
+    expression, patients = load_table(spark, data_dir, "expression"), load_table(spark, data_dir, "patients")
+    onsets = gene_onsets(expression.where(is_strong("expression_value")), C.cohort_patients(patients))
+    found = frequent_sequences(onsets, timedelta(days=largest_gap_days), min_support, max_size=max_size)
+    return found.withColumnRenamed("items", "genes")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortmine.operators import cohort as C
 from cohortmine.operators.baskets import validate_support
+from cohortmine.operators.closed import closed_itemsets
 from cohortmine.operators.itemsets import mine_itemsets
 from cohortmine.operators.reports import itemsets_by_support
 from cohortmine.operators.rules import association_rules, rules_with_lift
@@ -141,6 +142,16 @@ def disease_itemsets(
     return mine_itemsets(tx, min_support, max_size, keys=("disease",)).itemsets
 
 
+def disease_closed_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.3) -> DataFrame:
+    """Each cancer diagnosis group's frequent gene sets in short: those that no further gene extends at equal support.
+
+    Every frequent gene set lies within a row of its group, and its support is the
+    highest among those rows.  Unlike ``disease_itemsets`` the result stays small in
+    groups of a few patients.
+    """
+    return closed_itemsets(_disease_transactions(spark, data_dir), min_support, keys=("disease",))
+
+
 def disease_rules(
     spark: SparkSession,
     data_dir: str,
