@@ -11,10 +11,12 @@ from cohortmine.functions.columns import canonical_items, is_strong
 from cohortmine.operators import applied_rules as A
 from cohortmine.operators import cohort as C
 from cohortmine.operators import measurements as M
+from cohortmine.operators.heavy_sets import heaviest_itemsets
 from cohortmine.operators.itemsets import itemset_support, mine_itemsets
 from cohortmine.operators.modules import item_modules
 from cohortmine.operators.rules import association_rules
 from cohortmine.operators.sequences import frequent_sequences, gene_onsets
+from cohortmine.operators.similar_sets import similar_sets
 from cohortmine.plans.cohort_jobs import gene_baskets
 from cohortmine.session import job_dir, materialize
 from cohortmine.sources.sinks import write_table
@@ -182,3 +184,29 @@ def strong_gene_sequences(
     onsets = gene_onsets(expression.where(is_strong("expression_value")), C.cohort_patients(patients))
     found = frequent_sequences(onsets, timedelta(days=largest_gap_days), min_support, max_size=max_size)
     return found.withColumnRenamed("items", "genes")
+
+
+def top_expression_gene_sets(spark: SparkSession, data_dir: str, k: int = 100, max_size: int = 10) -> DataFrame:
+    """The gene sets that carry the most expression in cancer patients.
+
+    The total of a set is the sum of its genes' strong values over all patients who
+    strongly express every one of them, from the analysis-ready measurements.
+    """
+    strong = M.latest_values(_checked(spark, data_dir)).where(is_strong("expression_value"))
+    cohort = C.cohort_patients(load_table(spark, data_dir, "patients")).select("patient_id").distinct()
+    strong = strong.join(cohort, "patient_id", "left_semi").select("patient_id", "gene_id", "expression_value")
+    return heaviest_itemsets(strong, k, max_size).withColumnsRenamed({"n_subjects": "n_patients", "total": "total_expression"})
+
+
+def similar_patients(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """All pairs of cancer patients with similar strongly expressed genes, within and across diagnoses.
+
+    ``same_diagnosis`` tells whether the two have a diagnosis in common, as written.
+    """
+    expression, patients = load_table(spark, data_dir, "expression"), load_table(spark, data_dir, "patients")
+    pairs = similar_sets(gene_baskets(expression, patients).select("patient_id", "genes"), threshold)
+    diagnoses = C.cancer_diagnoses(patients).groupBy("patient_id").agg(F.collect_set("disease").alias("diseases"))
+    diagnoses = materialize(diagnoses)
+    found = pairs.join(diagnoses.toDF("a", "of_a"), "a").join(diagnoses.toDF("b", "of_b"), "b")
+    same = F.arrays_overlap("of_a", "of_b").alias("same_diagnosis")
+    return found.select(F.col("a").alias("patient_a"), F.col("b").alias("patient_b"), "n_shared", "similarity", same)
