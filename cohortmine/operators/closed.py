@@ -134,10 +134,10 @@ def _mine_large_groups(baskets: DataFrame, roots: DataFrame, min_support: float,
             "group",
             "places",
             "last",
-            F.pmod(F.xxhash64("places"), F.lit(shares)).alias("share"),
+            F.pmod(F.xxhash64("places"), F.lit(shares)).cast("int").alias("share"),
             F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
         )
-        part = F.pmod(F.xxhash64("places"), F.col("n_parts"))
+        part = F.pmod(F.xxhash64("places"), F.col("n_parts")).cast("int")
         parts = baskets.select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
         dealt = dealt.toDF(*dealt.columns)  # columns of its own, as both sides come from ``baskets``
         keys = ["group", "part", "share"]

@@ -120,12 +120,12 @@ def heaviest_itemsets(holdings: DataFrame, k: int = 100, max_size: int = 10) ->
     pairs = F.sort_array(F.collect_list(F.struct("place", "amount")))
     subjects = holdings.join(items.drop("total"), "item").groupBy("subject").agg(pairs.alias("pairs"))
     n_parts = max(1, math.ceil(subjects.count() / PART_SUBJECTS))
-    part = F.pmod(F.xxhash64("subject"), F.lit(n_parts)).alias("part")
+    part = F.pmod(F.xxhash64("subject"), F.lit(n_parts)).cast("int").alias("part")
     subjects = materialize(subjects.select(part, F.col("pairs.place").alias("places"), F.col("pairs.amount").alias("amounts")))
 
     def extend(sets: DataFrame, n_sets: int, goal: float) -> DataFrame:
         shares = max(1, math.ceil(n_sets / TASK_SETS))
-        share = F.pmod(F.xxhash64("places", "last"), F.lit(shares)).alias("share")
+        share = F.pmod(F.xxhash64("places", "last"), F.lit(shares)).cast("int").alias("share")
         dealt = sets.select("places", "last", share, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"))
         copies = subjects.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
         grown = copies.groupBy("part", "share").cogroup(dealt.groupBy("part", "share"))

@@ -47,3 +47,13 @@ def spark(scratch: str) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> None:
+    """Keep small shuffles in separate partitions, so that rows meet only if their keys hash alike."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)

@@ -41,7 +41,7 @@ def groups() -> dict[str | None, list[list[int]]]:
 
 @pytest.mark.parametrize("part_baskets,task_sets", [(200_000, 1_000), (7, 3)])
 @pytest.mark.parametrize("min_support", [0.0, 0.3, 1.0])
-def test_matches_brute_force(spark, monkeypatch, groups, part_baskets, task_sets, min_support):
+def test_matches_brute_force(spark, many_partitions, monkeypatch, groups, part_baskets, task_sets, min_support):
     monkeypatch.setattr(closed, "PART_BASKETS", part_baskets)
     monkeypatch.setattr(closed, "TASK_SETS", task_sets)
     tx = spark.createDataFrame([(site, items) for site, own in groups.items() for items in own], SCHEMA)

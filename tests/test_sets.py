@@ -25,7 +25,7 @@ def heaviest(holdings: dict[str, dict[int, float]], k: int, max_size: int) -> di
 
 @pytest.mark.parametrize("limits", [{}, {"PART_SUBJECTS": 9, "TASK_SETS": 4}, {"FEW_SUBJECTS": 0, "CHUNK_ROWS": 5}])
 @pytest.mark.parametrize("k,max_size,step", [(12, 4, 0.01), (7, 10, 5.0)])
-def test_heaviest_sets_match_brute_force(spark, monkeypatch, limits, k, max_size, step):
+def test_heaviest_sets_match_brute_force(spark, many_partitions, monkeypatch, limits, k, max_size, step):
     for name, value in limits.items():
         monkeypatch.setattr(heavy_sets, name, value)
     rng = random.Random(k)
@@ -71,7 +71,7 @@ def similar(sets: dict[str, list[int]], threshold: float) -> dict[tuple[str, str
 
 @pytest.mark.parametrize("block_sets", [2_000, 6])
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
-def test_similar_sets_match_brute_force(spark, monkeypatch, block_sets, threshold):
+def test_similar_sets_match_brute_force(spark, many_partitions, monkeypatch, block_sets, threshold):
     monkeypatch.setattr(similar_sets, "BLOCK_SETS", block_sets)
     rng = random.Random(9)
     sets = {f"p{k}": sorted({0, *rng.sample(range(1, 20), rng.randrange(1, 12))}) for k in range(60)}
