@@ -5,6 +5,9 @@ keeps its template when its values change.  Windows of eight template words are
 joined by hash.  The matches of one question at one place of a document must then
 agree on their slots: a value of the question always stands for the same value of
 the document, and different values for different ones.
+
+Items shorter than a window may be everyday phrases.  How many documents hold one tells:
+common phrases prove nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +24,9 @@ WINDOW = 8
 MIN_WINDOWS = 6
 # Fixed words that the windows of a copy cover, so that a row of numbers is no template.
 MIN_FIXED = 4
+# A short item is a common phrase if more documents than this hold it, in number and as a share of all.
+COMMON_DOCS = 3
+COMMON_SHARE = 0.001
 
 UNITS = (
     "kilometers kilometres miles meters metres feet inches kilograms grams pounds ounces tons "
@@ -29,10 +35,12 @@ UNITS = (
 ).split()
 
 # ASCII and common other punctuation and symbols.
-_PUNCTUATION = r"[!-/:-@\[-`{-~\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2010-\u2027\u2030-\u205E\u20A0-\u20BF\u3001-\u3011]+"
+_PUNCTUATION = r"[\u0005!-/:-@\[-`{-~\u00A1-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2010-\u2027\u2030-\u205E\u20A0-\u20BF\u3001-\u3011]+"
 
 # Marks of a slot word, followed by its value; a unit follows its number after a mark of its own.
 _NUMBER, _UNIT, _NAME = "\u0001", "\u0002", "\u0003"
+# Stands after each name while neighbouring names are joined.
+_JOINT = "\u0005"
 
 
 def template_words(text: Column, every_capital: bool = False) -> Column:
@@ -40,14 +48,18 @@ def template_words(text: Column, every_capital: bool = False) -> Column:
 
     Case and punctuation are dropped.  A slot is one word: a mark of its type and
     its value.  A capitalised word counts as a name after a lower-case word or a
-    comma, and with ``every_capital`` also at the start of a sentence.
+    comma, and with ``every_capital`` also at the start of a sentence.  Names that follow
+    each other, as in "New York", are one slot.
     """
     # Each pattern starts with the rare character and looks back from there.
-    before = r"(?<![\p{L}0-9]\p{P}?\p{Lu})" if every_capital else r"(?<=[\p{Ll},;] \p{Lu})"
-    name = rf"\p{{Lu}}{before}\p{{Ll}}+"
+    inside = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
+    elsewhere = r"\p{Lu}(?<![\p{L}0-9\u0003]\p{P}?\p{Lu})\p{Ll}+"
     number = r"[0-9](?<![\p{L}0-9][0-9])(?:[.,:/]?[0-9]+)*"
     unit = f"(?i:{'|'.join(UNITS)})\\b|%"
-    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"({name})", f"{_NAME}$1")
+    text = F.regexp_replace(F.coalesce(text, F.lit("")), f"({inside})", f"{_NAME}$1{_JOINT}")
+    text = F.replace(text, F.lit(f"{_JOINT} {_NAME}"), F.lit(""))
+    if every_capital:
+        text = F.regexp_replace(text, f"({elsewhere})", f"{_NAME}$1")
     text = F.regexp_replace(text, f"({number})(?: ?({unit}))?", f"{_NUMBER}$1{_UNIT}$2")
     return words(F.regexp_replace(F.lower(text), _PUNCTUATION, ""))
 
@@ -144,13 +156,14 @@ def contaminated_documents(
     held if ``min_windows`` of its windows in a row, or all windows of a shorter item,
     stand at one place of the document with consistent slots and cover ``MIN_FIXED``
     fixed words.  An item of fewer than ``window`` words is one window.  Where fixed
-    words are too few, the whole item must stand there with its own values.  Null and
+    words are too few, the whole item must stand there with its own values.  Either kind
+    only counts if it is no common phrase, and items of one word never do.  Null and
     empty texts match nothing; rows without an id are ignored; a repeated row counts once.
     """
     texts = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
     items = texts.select("item_id", F.xxhash64("text").alias("version"), F.posexplode(_item_readings(F.col("text"))))
     item = F.struct("item_id", "version", F.col("pos").alias("reading"))
-    items = items.select(item.alias("item"), "col.*").where(F.size("words") > 0)
+    items = items.select(item.alias("item"), "col.*").where(F.size("words") > 1)
     length = F.least(F.size("words"), F.lit(window))
     n_windows = F.size("words") - length + 1
     items = materialize(
@@ -200,13 +213,23 @@ def contaminated_documents(
     word_for_word = (F.size("places") == F.col("item_windows")) & F.forall(
         "slots", lambda s: s["item_slots"] == s["doc_slots"]
     )
-    return (
+    held = (
         placed.where(consistent)
         .join(broadcast_if_small(items.drop("words", "plain")), "item")
-        .where(_proven(F.col("length")) | word_for_word)
+        .withColumn("proven", _proven(F.col("length")))
+        .where(F.col("proven") | word_for_word)
         .groupBy("doc_id", "item.item_id")
-        .agg(F.max(F.size("places")).cast("long").alias("n_windows"))
+        .agg(
+            F.max(F.size("places")).cast("long").alias("n_windows"),
+            F.max(F.col("proven") & (F.col("length") == window)).alias("certain"),
+        )
     )
+    held = materialize(held)
+    n_common = max(COMMON_DOCS, int(COMMON_SHARE * docs.count()))
+    common = held.where("not certain").groupBy("item_id").count().where(F.col("count") > n_common).select("item_id")
+    common = broadcast_if_small(materialize(common))
+    phrases = held.where("not certain").join(common, "item_id", "left_anti").select(held.columns)
+    return held.where("certain").union(phrases).drop("certain")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

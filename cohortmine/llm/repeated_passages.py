@@ -61,11 +61,10 @@ class _Stretches:
         texts = self.docs["text"].combine_chunks()
         hashes, self.offsets = hash_words(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
         self.codes = (hashes >> np.uint64(32)).astype(np.uint32)
-        ids = self.docs["doc_id"].to_numpy()
+        known = self.docs["doc_id"].is_valid().to_numpy()
+        ids = self.docs["doc_id"].fill_null(0).to_numpy()
         counts = np.diff(self.offsets)
         # Windows that fit into their document; rows without an id have none.
-        known = ~np.isnan(ids) if ids.dtype.kind == "f" else np.ones(len(ids), bool)
-        ids = np.where(known, ids, 0).astype(np.int64)
         fits = np.where(known, np.maximum(counts - window + 1, 0), 0)
         owner = np.repeat(np.arange(len(ids)), fits)
         starts = np.arange(len(owner)) + np.repeat(self.offsets[:-1] - np.cumsum(fits) + fits, fits)

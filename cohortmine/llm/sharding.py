@@ -88,8 +88,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int = SHARDS, seed: int = 11)
     matrix = communication_matrix(part_rows, shard_rows, seed)
     ends = [(p, [int(x) for x in np.cumsum(sent)]) for p, sent in enumerate(matrix)]
 
-    # Equal rows are numbered, so that each copy gets a place of its own.
-    copy = F.row_number().over(W.partitionBy("part", "key").orderBy("key"))
+    # Equal rows are numbered, so that each copy gets a place of its own.  Rows that differ in
+    # other columns have an order too, which a repeated task finds again.
+    copy = F.row_number().over(W.partitionBy("part", "key").orderBy(F.xxhash64("row")))
     rows = rows.repartition("part").withColumn("key", F.xxhash64("key", copy))
 
     # Permute inside each part, then send its first rows to shard 0, the next to shard 1, ...

@@ -6,8 +6,8 @@ so that one walk over the letters of a word tells whether it is within one edit
 any term.  The product automaton is made deterministic state by state as words ask
 for it, and most words leave it after a few letters.
 
-Each match is then seen in its window of words: one inside quotation marks or after a
-reporting word counts as quoted, and matches close together count as abuse.  Boosted
+Each match is then seen in its window of words: one between an opening and a closing
+quotation mark or after a reporting word counts as quoted, and matches close together count as abuse.  Boosted
 trees turn these counts into a score.
 """
 
@@ -45,7 +45,11 @@ _WORD = re.compile(r"(?<![\d_*@$!])[\d_*@$!]*+[^\W\d_][\w*@$!]*")
 _MARKS = "0123456789_*@$!"
 # Clean documents that make a word an ordinary one rather than a misspelled term.
 ORDINARY_DOCS = 3
-_QUOTES = frozenset("\"'«»“”„‘’")
+# A quotation within a line.  An apostrophe inside a word neither opens nor closes one.
+_QUOTATION = re.compile(
+    r"""["][^"\n]*["]|“[^”\n]*”|„[^“”\n]*[“”]|«[^»\n]*»|»[^«\n]*«"""
+    r"""|(?<!\w)['](?=\w)(?:[^'\n]|(?<=\w)['](?=\w))*['](?!\w)|‘(?:[^’\n]|(?<=\w)’(?=\w))*’(?!\w)"""
+)
 
 FEATURES = ("exact", "misspelled", "stems", "quoted", "distinct", "densest", "per_100_words")
 
@@ -199,8 +203,8 @@ def _scanner(terms: list[str], stems: list[str], ordinary: frozenset[str]):
         for batch in pieces(batches):
             rows = []
             for text in batch["text"].to_pylist():
-                text = text or ""
-                words = _WORD.findall(text.lower())
+                text = (text or "").lower()
+                words = _WORD.findall(text)
                 hits = []
                 for place, word in enumerate(words):
                     if word in known:
@@ -219,20 +223,23 @@ def _scanner(terms: list[str], stems: list[str], ordinary: frozenset[str]):
 
 
 def _describe(text: str, words: list[str], hits: list[tuple[int, str, str]]) -> list[float]:
-    """``FEATURES`` of a text with matches."""
-    quotable = any(q in text for q in _QUOTES)
-    quoted = {w for _, w, _ in hits if quotable and re.search(rf"[{''.join(_QUOTES)}]{re.escape(w)}\b|\b{re.escape(w)}[{''.join(_QUOTES)}]", text, re.I)}
+    """``FEATURES`` of a text in lower case with matches; each counts as quoted or not by its own place."""
+    quotations = [m.span() for m in _QUOTATION.finditer(text)]
+    starts = [m.start() for m in _WORD.finditer(text)] if quotations else []
+    opened = np.array([start for start, _ in quotations])
     counts: Counter = Counter()
-    plain = []
+    plain, found = [], set()
     for place, word, kind in hits:
-        if word in quoted or not REPORTING.isdisjoint(words[max(0, place - 3) : place]):
+        quotation = int(np.searchsorted(opened, starts[place])) - 1 if quotations else -1
+        quoted = quotation >= 0 and starts[place] < quotations[quotation][1]
+        if quoted or not REPORTING.isdisjoint(words[max(0, place - 3) : place]):
             counts["quoted"] += 1
         else:
             counts[kind] += 1
             plain.append(place)
+            found.add(word)
     places = np.array(plain)
     densest = (np.searchsorted(places, places + 5 * WINDOW, side="right") - np.arange(len(places))).max() if plain else 0
-    found = {w for _, w, _ in hits if w not in quoted}
     return [*(float(counts[k]) for k in FEATURES[:4]), float(len(found)), float(densest), 100.0 * len(plain) / len(words)]
 
 

@@ -28,6 +28,7 @@ from cohortmine.sources.tables import load_table
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
 RANGE_ROWS = 200_000
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _BREAK = "\r\n"
 _END = _BREAK * 2
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -41,18 +42,29 @@ def url_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
+def _capture_date(pages: DataFrame) -> Column:
+    """``captured_at`` in UTC whatever the session's time zone; a time without a zone counts as UTC."""
+    if "captured_at" not in pages.columns:
+        return F.lit(UNKNOWN_DATE)
+    utc = F.col("captured_at")
+    if pages.schema["captured_at"].dataType.typeName() != "timestamp_ntz":
+        since_epoch = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(utc).cast("decimal(18,6)"))
+        utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
+    text = F.substring(utc.cast("string"), 1, 19)
+    return F.coalesce(F.concat(F.translate(text, " ", "T"), F.lit("Z")), F.lit(UNKNOWN_DATE))
+
+
 def capture_records(pages: DataFrame) -> DataFrame:
     """Decide for each page whether it is stored or refers to an equal one.
 
-    ``pages`` has ``page_id, url, html`` and may have ``captured_at``; without it, pages
-    count as captured one second apart in the order of their ids.
+    ``pages`` has ``page_id, url, html`` and may have ``captured_at``.  A page without a
+    capture time is dated ``UNKNOWN_DATE``; such pages follow each other by their ids.
     """
-    when = F.col("captured_at") if "captured_at" in pages.columns else F.timestamp_seconds(F.coalesce("page_id", F.lit(0)))
     html = F.coalesce("html", F.lit(""))
     records = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "").alias("url"),
-        F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        _capture_date(pages).alias("date"),
         html.alias("html"),
         F.octet_length(html).cast("long").alias("payload_bytes"),
         F.sha2(F.encode(html, "UTF-8"), 256).alias("payload_digest"),
