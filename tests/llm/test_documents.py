@@ -270,7 +270,7 @@ def test_personal_data(spark, docs, empty):
     rows = [(i, f'text {i} secret key = "{hashlib.sha1(str(i).encode()).hexdigest()}" end') for i in range(9)]
     rows.append((9, 'other secret key = "short7x" end'))
     found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found[9].spans == "secret:20:27" and all(r.n_secret == 1 for r in found.values())
+    assert found[9].spans == "secret:20:27" and all(r.n_found == 1 for r in found.values())
     assert find_personal_data(docs).count() == docs.count() and find_personal_data(empty).count() == 0
 
 

@@ -11,6 +11,7 @@ import pytest
 
 from cohortmine.llm import repeated_passages, sharding, toxicity, web_archives
 from cohortmine.llm.decontamination import contaminated_documents
+from cohortmine.llm.personal_data import find_personal_data
 
 
 def test_everyday_phrases_are_no_benchmark_questions(spark):
@@ -82,3 +83,21 @@ def test_shards_keep_rows_that_differ_only_elsewhere(spark):
         {(r.shard, r.slot): r.note for r in sharding.shuffle_into_shards(docs.repartition(n), 4).collect()} for n in (1, 7)
     )
     assert first == second and len(first) == 53 and set(first.values()) == {r[2] for r in rows}
+
+
+def test_known_personal_data_leads_to_other_formats(spark):
+    """Invented numbers: labels that precede known formats or codes mark what follows them elsewhere."""
+    texts = [f"{'abcdefgh'[i % 8]}{i} phone: +1 555 010 {1000 + i}" for i in range(60)]
+    texts += [f"{'stuvwxyz'[i % 8]} member no. AB{123456 + i} joined" for i in range(60)]
+    texts += ["call phone: 555-010-1234 now", "his member no. 77-x is old", "phone: none", "room no. 12", "in 2019 we met"]
+    texts += [f'my password = "{c * 20}{i}x{i}777" ok' for i, c in enumerate("pqrst")] + ['a password = "tulip" b']
+    rows = list(enumerate(texts))
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    others = {}
+    for i, text in rows[120:]:
+        spans = [span.split(":") for span in found[i].spans.split(",") if span]
+        others[text] = [(kind, text[int(start) : int(end)]) for kind, start, end in spans]
+    assert [others[t] for t in texts[120:125]] == [[("other_phone", "555-010-1234")], [("secret", "77-x")], [], [], []]
+    assert others[texts[-1]] == [("secret", "tulip")]
+    assert all(found[i].n_phone == 1 and found[i].n_found == 0 for i in range(60))
+    assert all(found[i].n_found == 1 for i in range(60, 120))
