@@ -11,9 +11,11 @@ from cohortmine.functions.columns import canonical_items, is_strong
 from cohortmine.operators import applied_rules as A
 from cohortmine.operators import cohort as C
 from cohortmine.operators import measurements as M
+from cohortmine.operators.chains import target_chains
 from cohortmine.operators.heavy_sets import heaviest_itemsets
 from cohortmine.operators.itemsets import itemset_support, mine_itemsets
 from cohortmine.operators.modules import item_modules
+from cohortmine.operators.normalisation import quantile_normalised
 from cohortmine.operators.rules import association_rules
 from cohortmine.operators.sequences import frequent_sequences, gene_onsets
 from cohortmine.operators.similar_sets import similar_sets
@@ -210,3 +212,17 @@ def similar_patients(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     found = pairs.join(diagnoses.toDF("a", "of_a"), "a").join(diagnoses.toDF("b", "of_b"), "b")
     same = F.arrays_overlap("of_a", "of_b").alias("same_diagnosis")
     return found.select(F.col("a").alias("patient_a"), F.col("b").alias("patient_b"), "n_shared", "similarity", same)
+
+
+def regulation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gene's chain of regulated genes, and the cancer patients who strongly express all of it."""
+    genes = load_table(spark, data_dir, "genes").select("gene_id", F.when(F.col("target") >= 0, F.col("target")))
+    baskets = gene_baskets(load_table(spark, data_dir, "expression"), load_table(spark, data_dir, "patients"))
+    found = target_chains(genes, baskets.select("patient_id", F.explode("genes")))
+    return found.withColumnsRenamed({"item": "gene_id", "n_subjects": "n_patients"})
+
+
+def normalised_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis-ready expression values, made comparable between patients by quantile normalisation."""
+    values = M.latest_values(_checked(spark, data_dir)).select("patient_id", "gene_id", "expression_value")
+    return quantile_normalised(values).withColumnRenamed("normalised", "normalised_value")
