@@ -18,6 +18,7 @@ from cohortmine.operators.modules import item_modules
 from cohortmine.operators.normalisation import quantile_normalised
 from cohortmine.operators.rules import association_rules
 from cohortmine.operators.sequences import frequent_sequences, gene_onsets
+from cohortmine.operators.set_tests import group_itemsets
 from cohortmine.operators.similar_sets import similar_sets
 from cohortmine.plans.cohort_jobs import gene_baskets
 from cohortmine.session import job_dir, materialize
@@ -226,3 +227,12 @@ def normalised_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready expression values, made comparable between patients by quantile normalisation."""
     values = M.latest_values(_checked(spark, data_dir)).select("patient_id", "gene_id", "expression_value")
     return quantile_normalised(values).withColumnRenamed("normalised", "normalised_value")
+
+
+def cancer_gene_set_tests(spark: SparkSession, data_dir: str, min_support: float = 0.1, max_size: int = 10) -> DataFrame:
+    """Gene sets that go with cancer among all registered patients, corrected for the number of sets tested."""
+    patients = load_table(spark, data_dir, "patients")
+    baskets = C.patient_gene_baskets(C.strong_expression(load_table(spark, data_dir, "expression")), patients)
+    cohort = C.cohort_patients(patients).select("patient_id").distinct().withColumn("in_group", F.lit(True))
+    marked = baskets.join(cohort, "patient_id", "left").select("genes", F.coalesce("in_group", F.lit(False)))
+    return group_itemsets(marked, min_support, max_size).withColumnRenamed("n_group", "n_cohort")
