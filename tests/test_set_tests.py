@@ -50,6 +50,23 @@ def test_all_shuffles_of_a_small_group(spark, many_partitions, monkeypatch, limi
     assert set_tests.group_itemsets(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("part_baskets", [100_000, 11])
+def test_holders_are_counted_from_bits(spark, many_partitions, monkeypatch, part_baskets):
+    monkeypatch.setattr(set_tests, "PART_BASKETS", part_baskets)
+    rng = random.Random(3)
+    baskets = [(sorted(i for i in "abcdefg" if rng.random() < 0.6), rng.random() < 0.4) for _ in range(45)]
+    baskets += baskets[:7] + [([], True)]
+    table = spark.createDataFrame(baskets, "items array<string>, in_group boolean")
+    n_parts = -(-len(baskets) // part_baskets)
+    found = set_tests.held_itemsets(set_tests.deal_baskets(table, len(baskets)), len(baskets), n_parts, 0.2, 3).collect()
+    expected = {}
+    for items in (s for n in (1, 2, 3) for s in combinations("abcdefg", n)):
+        own = [in_group for basket, in_group in baskets if set(items) <= set(basket)]
+        if len(own) >= 0.2 * len(baskets):
+            expected[items] = (len(own), sum(own))
+    assert {tuple(r.itemset): (r.support_count, r.n_group) for r in found} == expected
+
+
 def test_cancer_gene_sets(spark, data_root):
     found = analysis_jobs.cancer_gene_set_tests(spark, os.path.join(data_root, "sf0.01"))
     assert found.columns == ["itemset", "n_cohort", "n_other", "p_value", "adjusted_p"]
