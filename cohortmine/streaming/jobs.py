@@ -22,7 +22,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -193,22 +193,26 @@ def strong_expression_stream(spark: SparkSession, landing_dir: str, checkpoint_d
 
 def start_expression_file_ingest(
     spark: SparkSession, landing_dir: str, checkpoint_dir: str, table_dir: str, quarantine_dir: str,
-    trigger: dict | None = None, files_per_batch: int = 1,
+    trigger: dict | None = None, files_per_batch: int = 1000,
 ) -> StreamingQuery:
-    """Start parsing landed expression files, ``files_per_batch`` files per micro-batch.
+    """Start parsing landed expression files, up to ``files_per_batch`` files per micro-batch.
 
     Good lines go to ``table_dir`` and unparsable ones to ``quarantine_dir``,
     each below a ``batch_id=<n>`` folder that a replay of the batch replaces.
     The file source remembers processed files in the checkpoint.  A file
     delivered again under a new path adds nothing: lines whose ``file_name``
-    and ``line_no`` an earlier batch has handled are left out.
+    and ``line_no`` an earlier batch or an earlier file has handled are left out.
     """
     _refuse_new_start(spark, checkpoint_dir, table_dir)
     keys = ["file_name", "line_no"]
     handled = spark.createDataFrame([], "file_name string, line_no bigint, batch_id int")
     lines = spark.readStream.schema(LINES_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    lines = lines.select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        unnamed = F.col("file_name").isNull() | F.col("line_no").isNull()
+        first = F.min("file").over(Window.partitionBy(*keys))
+        batch = batch.withColumn("first", first).where(unnamed | (F.col("file") == F.col("first"))).drop("file", "first")
         earlier = [_read_or_empty(spark, path, handled).select(*keys, "batch_id") for path in (table_dir, quarantine_dir)]
         earlier = earlier[0].union(earlier[1]).where(F.col("batch_id") < batch_id)
         parsed = T.parse_expression_lines(materialize(batch.join(earlier, keys, "left_anti")))

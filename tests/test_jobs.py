@@ -109,3 +109,15 @@ def test_a_file_delivered_again_adds_nothing(spark, scratch):
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
     with pytest.raises(ValueError, match="another checkpoint"):
         S.expression_file_ingest(spark, f"{root}/landing", f"{root}/new", f"{root}/table", f"{root}/quarantine")
+
+
+def test_files_that_land_together_are_parsed_together(spark, scratch):
+    root = f"{scratch}/together"
+    lines = spark.createDataFrame([("f", 1, "p1,42,2000000"), ("f", 2, "p1,42,n/a")], S.LINES_SCHEMA).coalesce(1)
+    for _ in range(3):
+        lines.write.mode("append").parquet(f"{root}/landing")
+    lines.replace("f", "g", "file_name").write.mode("append").parquet(f"{root}/landing")
+    found = S.expression_file_ingest(spark, f"{root}/landing", f"{root}/checkpoint", f"{root}/table", f"{root}/quarantine")
+    assert sorted((r.file_name, r.line_no) for r in found.collect()) == [("f", 1), ("g", 1)]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 2
+    assert spark.read.parquet(f"{root}/table").select("batch_id").distinct().count() == 1
