@@ -82,6 +82,20 @@ def test_similar_sets_match_brute_force(spark, many_partitions, monkeypatch, blo
     assert {(r.a, r.b): (r.n_shared, r.similarity) for r in found} == similar(sets, threshold)
 
 
+def test_sets_of_common_items_are_compared_once(spark, monkeypatch):
+    compared = []
+    group = type(spark.range(1).groupBy("id"))
+    apply = group.applyInArrow
+    monkeypatch.setattr(group, "applyInArrow", lambda self, f, schema: compared.append(self._df) or apply(self, f, schema))
+    rng = random.Random(4)
+    sets = {f"p{k}": (sorted(rng.sample(range(20), 10)), [rng.choice("xyz")]) for k in range(50)}
+    table = spark.createDataFrame([(k, *v) for k, v in sets.items()], "who string, genes array<int>, labels array<string>")
+    found = similar_sets.similar_sets(table, 0.3).collect()
+    assert compared[0].count() == len(sets)
+    assert {(r.a, r.b): (r.n_shared, r.similarity) for r in found} == similar({k: v[0] for k, v in sets.items()}, 0.3)
+    assert all(r.same_label == (sets[r.a][1] == sets[r.b][1]) for r in found)
+
+
 def test_similar_patients_of_the_study(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     baskets = {r.patient_id: r.genes for r in cohort_jobs.patient_gene_baskets(spark, data_dir).collect()}
