@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, row_count
-from cohortmine.session import materialize
+from cohortmine.operators.itemsets import maybe_broadcast
+from cohortmine.session import materialize, together
 
 
 def check_measurements(expression: DataFrame, patients: DataFrame, genes: DataFrame) -> DataFrame:
@@ -19,39 +20,49 @@ def check_measurements(expression: DataFrame, patients: DataFrame, genes: DataFr
     Adds ``patient`` (the id without surrounding spaces), ``gene`` (the integer id) and
     ``reason``: ``unknown_patient``, ``unknown_gene`` or ``no_value``, the first that
     applies, or null for a good row.
+
+    Few ids are unknown, so measurements meet those instead of all registered patients.
     """
-    known = patients.select(F.col("patient_id").alias("patient"), F.lit(True).alias("registered")).distinct()
+    ids = expression.select(F.trim("patient_id").alias("patient")).distinct()
+    unknown = ids.join(patients.select(F.col("patient_id").alias("patient")), "patient", "left_anti")
+    unknown = materialize(unknown.withColumn("unknown", F.lit(True)))
     panel = genes.select(F.col("gene_id").alias("gene"), F.lit(True).alias("on_panel")).distinct()
     value = F.col("expression_value")
     reason = (
-        F.when(F.col("registered").isNull(), "unknown_patient")
+        F.when(F.col("unknown") | F.col("patient").isNull(), "unknown_patient")
         .when(F.col("on_panel").isNull(), "unknown_gene")
         .when(value.isNull() | F.isnan(value), "no_value")
     )
     return (
         expression.withColumns({"patient": F.trim("patient_id"), "gene": decimal_int("gene_id")})
-        .join(known, "patient", "left")
-        .join(panel, "gene", "left")
+        .join(maybe_broadcast(unknown, unknown.count()), "patient", "left")
+        .join(F.broadcast(panel), "gene", "left")
         .select(*expression.columns, "patient", "gene", reason.alias("reason"))
     )
 
 
-def latest_values(checked: DataFrame) -> DataFrame:
+def latest_values(checked: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One row per patient and gene from the good rows of ``check_measurements``.
 
     The value is the median of those measured at the latest time; exact repeated
     deliveries count once.  Returns ``patient_id, gene_id, measured_at, n_values, expression_value``.
+
+    A patient's rows are brought together once, for all steps here and any later ones by patient.
+    ``n_rows``, about how many rows there are, is counted if not given.
     """
     good = checked.where(F.col("reason").isNull()).select(
         F.col("patient").alias("patient_id"), F.col("gene").alias("gene_id"), "expression_value", "measured_at", "received_at"
     )
-    per_time = good.distinct().groupBy("patient_id", "gene_id", "measured_at").agg(
-        row_count().alias("n_values"), F.median("expression_value").alias("expression_value")
-    )
-    latest = per_time.groupBy("patient_id", "gene_id").agg(
-        F.max(F.struct("measured_at", "n_values", "expression_value")).alias("latest")
+    good = together(good, checked.count() if n_rows is None else n_rows, "patient_id")
+    one = Window.partitionBy("patient_id", "gene_id")
+    latest = good.distinct().withColumn("age", F.rank().over(one.orderBy(F.desc("measured_at")))).where("age = 1")
+    placed = latest.withColumns({"nth": F.row_number().over(one.orderBy("expression_value")), "n_values": F.count("*").over(one)})
+    # One or two values are in the middle.
+    middle = placed.where("2 * nth BETWEEN n_values AND n_values + 2")
+    share = F.when(F.col("n_values") % 2 == 0, 0.5).otherwise(1.0)
+    return middle.groupBy("patient_id", "gene_id", "measured_at", "n_values").agg(
+        F.sum(F.col("expression_value") * share).alias("expression_value")
     )
-    return latest.select("patient_id", "gene_id", "latest.*")
 
 
 @F.pandas_udf(DoubleType())

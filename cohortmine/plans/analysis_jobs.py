@@ -30,6 +30,11 @@ def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.check_measurements(*(load_table(spark, data_dir, name) for name in ("expression", "patients", "genes")))
 
 
+def _latest(spark: SparkSession, data_dir: str, checked: DataFrame | None = None) -> DataFrame:
+    checked = _checked(spark, data_dir) if checked is None else checked
+    return M.latest_values(checked, load_table(spark, data_dir, "expression").count())
+
+
 def analysis_ready_expression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One valid value per registered patient and panel gene, written as a table.
 
@@ -38,19 +43,19 @@ def analysis_ready_expression(spark: SparkSession, data_dir: str, output_dir: st
     out = job_dir(spark, "analysis_ready_expression", output_dir)
     checked = materialize(_checked(spark, data_dir))
     write_table(checked.where(F.col("reason").isNotNull()).drop("patient", "gene"), f"{out}/quarantine")
-    return write_table(M.latest_values(checked), f"{out}/table")
+    return write_table(_latest(spark, data_dir, checked), f"{out}/table")
 
 
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes whose expression differs between cancer patients and all other patients."""
     cohort = C.cohort_patients(load_table(spark, data_dir, "patients"))
-    return M.differential_expression(M.latest_values(_checked(spark, data_dir)), cohort)
+    return M.differential_expression(_latest(spark, data_dir), cohort)
 
 
 def drug_response_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per diagnosis, the genes whose strong expression goes with another drug response."""
     patients = load_table(spark, data_dir, "patients")
-    return M.response_markers(M.latest_values(_checked(spark, data_dir)), patients, C.cancer_diagnoses(patients))
+    return M.response_markers(_latest(spark, data_dir), patients, C.cancer_diagnoses(patients))
 
 
 def gene_modules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +200,7 @@ def top_expression_gene_sets(spark: SparkSession, data_dir: str, k: int = 100, m
     The total of a set is the sum of its genes' strong values over all patients who
     strongly express every one of them, from the analysis-ready measurements.
     """
-    strong = M.latest_values(_checked(spark, data_dir)).where(is_strong("expression_value"))
+    strong = _latest(spark, data_dir).where(is_strong("expression_value"))
     cohort = C.cohort_patients(load_table(spark, data_dir, "patients")).select("patient_id").distinct()
     strong = strong.join(cohort, "patient_id", "left_semi").select("patient_id", "gene_id", "expression_value")
     return heaviest_itemsets(strong, k, max_size).withColumnsRenamed({"n_subjects": "n_patients", "total": "total_expression"})
@@ -223,7 +228,7 @@ def regulation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalised_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis-ready expression values, made comparable between patients by quantile normalisation."""
-    values = M.latest_values(_checked(spark, data_dir)).select("patient_id", "gene_id", "expression_value")
+    values = _latest(spark, data_dir).select("patient_id", "gene_id", "expression_value")
     return quantile_normalised(values).withColumnRenamed("normalised", "normalised_value")
 
 

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.cohortmine.output.dir"
 
+# Rows that one task groups or sorts.
+TASK_ROWS = 1_000_000
+
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins from
 # measured shuffle sizes, coalesces small partitions and splits skewed ones;
 # UTC keeps calendar-day logic independent of the machine's zone.
@@ -62,6 +65,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def together(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Bring rows of equal ``keys`` together, in tasks of about ``TASK_ROWS`` however many rows there are.
+
+    Groups, windows and joins that need these keys together then shuffle nothing again.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(slots, -(-n_rows // TASK_ROWS)), *keys)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and reports by default."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -10,8 +10,10 @@ from statistics import NormalDist
 
 import pytest
 
+from cohortmine import session
 from cohortmine.operators import applied_rules as A
 from cohortmine.operators.itemsets import mine_itemsets
+from cohortmine.operators.measurements import check_measurements, latest_values
 from cohortmine.operators.modules import item_modules
 from cohortmine.operators.rules import association_rules
 from cohortmine.plans import analysis_jobs as J
@@ -133,3 +135,20 @@ def test_marker_itemsets(spark, scratch):
     spark.createDataFrame(patients, "patient_id string, diseases string").write.parquet(f"{root}/patients.parquet")
     found = {tuple(r.itemset): tuple(r)[1:] for r in J.cancer_marker_itemsets(spark, root).collect()}
     assert found == {(1,): (2, 1.0, 1, 0.5, 2.0), (2,): (1, 0.5, 0, 0.0, None), (1, 2): (1, 0.5, 0, 0.0, None)}
+
+
+def _measurements(spark, n_patients: int):
+    rows = [(f" p{p}", f"{g}", float(p * g), datetime(2024, 1, day), datetime(2024, 2, 1)) for p in range(n_patients) for g in (1, 2) for day in (1, 2)]
+    return spark.createDataFrame(rows, "patient_id string, gene_id string, expression_value double, measured_at timestamp, received_at timestamp")
+
+
+def test_latest_values_shuffle_once_into_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 15)
+    expression = _measurements(spark, 50)
+    patients = spark.createDataFrame([(f"p{p}",) for p in range(49)], "patient_id string")
+    genes = spark.createDataFrame([(1,), (2,)], "gene_id int")
+    found = latest_values(check_measurements(expression, patients, genes))
+    assert found.rdd.getNumPartitions() == max(14, spark.sparkContext.defaultParallelism)
+    assert {(r.patient_id, r.gene_id, r.n_values, r.expression_value) for r in found.collect()} == {
+        (f"p{p}", g, 1, float(p * g)) for p in range(49) for g in (1, 2)
+    }
