@@ -41,7 +41,7 @@ def analysis_ready_expression(spark: SparkSession, data_dir: str, output_dir: st
     Rows that can't be used are written unchanged, with the reason, to ``quarantine``.
     """
     out = job_dir(spark, "analysis_ready_expression", output_dir)
-    checked = materialize(_checked(spark, data_dir))
+    checked = _checked(spark, data_dir)
     write_table(checked.where(F.col("reason").isNotNull()).drop("patient", "gene"), f"{out}/quarantine")
     return write_table(_latest(spark, data_dir, checked), f"{out}/table")
 
