@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, row_count, strong_flag
+from cohortmine.session import together
+
 EXPRESSION_COLUMNS = ["patient_id", "gene_id", "expression_value", "measured_at", "received_at"]
 
 
@@ -59,10 +61,15 @@ def unknown_gene_ids(expression: DataFrame, genes: DataFrame) -> DataFrame:
 
 
 def repeated_measurements(expression: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
-    """Per patient and gene measured more than once: rows, runs, value spread, strong rows."""
+    """Per patient and gene measured more than once: rows, runs, value spread, strong rows.
+
+    Most runs measure a gene once, so rows are shuffled as they are, once for both groupings.
+    """
     value = F.col("expression_value")
     usable = F.when(~F.isnan(value), value)
-    per_run = expression.groupBy("patient_id", "gene_id", "measured_at").agg(
+    rows = expression.select("patient_id", "gene_id", "measured_at", "expression_value")
+    rows = together(rows, expression.count(), "patient_id", "gene_id")
+    per_run = rows.groupBy("patient_id", "gene_id", "measured_at").agg(
         row_count().alias("n"),
         F.min(usable).alias("lo"),
         F.max(usable).alias("hi"),

@@ -15,6 +15,7 @@ from cohortmine.operators import applied_rules as A
 from cohortmine.operators.itemsets import mine_itemsets
 from cohortmine.operators.measurements import check_measurements, latest_values
 from cohortmine.operators.modules import item_modules
+from cohortmine.operators.quality import repeated_measurements
 from cohortmine.operators.rules import association_rules
 from cohortmine.plans import analysis_jobs as J
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
@@ -152,3 +153,10 @@ def test_latest_values_shuffle_once_into_small_tasks(spark, monkeypatch):
     assert {(r.patient_id, r.gene_id, r.n_values, r.expression_value) for r in found.collect()} == {
         (f"p{p}", g, 1, float(p * g)) for p in range(49) for g in (1, 2)
     }
+
+
+def test_repeated_measurements_shuffle_once_into_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 15)
+    found = repeated_measurements(_measurements(spark, 50))
+    assert found.rdd.getNumPartitions() == max(14, spark.sparkContext.defaultParallelism)
+    assert found.count() == 100 and all((r.n_rows, r.n_runs) == (2, 2) for r in found.collect())
