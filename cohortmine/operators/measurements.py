@@ -50,18 +50,29 @@ def latest_values(checked: DataFrame, n_rows: int | None = None) -> DataFrame:
     A patient's rows are brought together once, for all steps here and any later ones by patient.
     ``n_rows``, about how many rows there are, is counted if not given.
     """
+    # Adding zero turns -0.0 into 0.0, which equals it.
+    value = (F.col("expression_value") + F.lit(0.0)).alias("expression_value")
     good = checked.where(F.col("reason").isNull()).select(
-        F.col("patient").alias("patient_id"), F.col("gene").alias("gene_id"), "expression_value", "measured_at", "received_at"
+        F.col("patient").alias("patient_id"), F.col("gene").alias("gene_id"), value, "measured_at", "received_at"
     )
     good = together(good, checked.count() if n_rows is None else n_rows, "patient_id")
+    # Every step below follows this order: a task sorts its rows once and holds no second copy of them.
     one = Window.partitionBy("patient_id", "gene_id")
-    latest = good.distinct().withColumn("age", F.rank().over(one.orderBy(F.desc("measured_at")))).where("age = 1")
-    placed = latest.withColumns({"nth": F.row_number().over(one.orderBy("expression_value")), "n_values": F.count("*").over(one)})
-    # One or two values are in the middle.
-    middle = placed.where("2 * nth BETWEEN n_values AND n_values + 2")
-    share = F.when(F.col("n_values") % 2 == 0, 0.5).otherwise(1.0)
-    return middle.groupBy("patient_id", "gene_id", "measured_at", "n_values").agg(
-        F.sum(F.col("expression_value") * share).alias("expression_value")
+    ordered = one.orderBy(F.desc("measured_at"), "expression_value", "received_at")
+    # Of equal rows, only the first has its rank as its number.
+    single = good.withColumn("first", F.rank().over(ordered) == F.row_number().over(ordered)).where("first")
+    latest = single.withColumn("age", F.rank().over(one.orderBy(F.desc("measured_at")))).where("age = 1")
+    placed = latest.withColumns(
+        {
+            "nth": F.row_number().over(ordered),
+            "lower": F.lag("expression_value").over(ordered),
+            "n_values": F.count("*").over(one),
+        }
+    )
+    value = F.col("expression_value")
+    median = F.when(F.col("n_values") % 2 == 0, F.col("lower") * 0.5 + value * 0.5).otherwise(value)
+    return placed.where("nth = n_values div 2 + 1").select(
+        "patient_id", "gene_id", "measured_at", "n_values", median.alias("expression_value")
     )
 
 

@@ -160,3 +160,13 @@ def test_repeated_measurements_shuffle_once_into_small_tasks(spark, monkeypatch)
     found = repeated_measurements(_measurements(spark, 50))
     assert found.rdd.getNumPartitions() == max(14, spark.sparkContext.defaultParallelism)
     assert found.count() == 100 and all((r.n_rows, r.n_runs) == (2, 2) for r in found.collect())
+
+
+def test_latest_values_sort_rows_once(spark):
+    t = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    rows = [(1, -0.0, t[1], t[1]), (1, 0.0, t[1], t[1]), (1, 9.0, t[1], t[1]), (1, 9.0, t[1], t[2]), (1, 5.0, t[0], t[2]), (2, 4.0, t[1], t[2]), (2, 1.0, t[1], t[2])]
+    columns = "patient string, gene int, expression_value double, measured_at timestamp, received_at timestamp, reason string"
+    found = latest_values(spark.createDataFrame([("p", *r, None) for r in rows], columns))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert sorted((r.gene_id, r.measured_at, r.n_values, r.expression_value) for r in found.collect()) == [(1, t[1], 3, 9.0), (2, t[1], 2, 2.5)]
