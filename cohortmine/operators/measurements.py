@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, row_count
 from cohortmine.operators.itemsets import maybe_broadcast
-from cohortmine.session import materialize, together
+from cohortmine.session import materialize, task_count, together
 
 
 def check_measurements(expression: DataFrame, patients: DataFrame, genes: DataFrame) -> DataFrame:
@@ -81,7 +81,9 @@ def _two_sided_p(z: pd.Series) -> pd.Series:
     return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)))
 
 
-def differential_expression(values: DataFrame, cohort: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+def differential_expression(
+    values: DataFrame, cohort: DataFrame, false_discovery_rate: float = 0.05, n_rows: int | None = None
+) -> DataFrame:
     """Rank-sum test per gene of the patients in ``cohort`` against all others.
 
     ``values`` is a result of ``latest_values``.  ``superiority`` is the chance that a
@@ -90,7 +92,8 @@ def differential_expression(values: DataFrame, cohort: DataFrame, false_discover
     Benjamini-Hochberg procedure over all genes that have a value in both groups.
 
     A gene's values are ranked in chunks of a global sort, so that no task needs all
-    patients of one gene.
+    patients of one gene.  Chunks have about the same size however many values there are;
+    ``n_rows``, about how many, is counted if not given.
     """
     members = cohort.select("patient_id", F.lit(1).alias("in_cohort")).distinct()
     per_value = (
@@ -98,8 +101,10 @@ def differential_expression(values: DataFrame, cohort: DataFrame, false_discover
         .groupBy("gene_id", F.col("expression_value").alias("value"))
         .agg(F.count("in_cohort").alias("c"), (row_count() - F.count("in_cohort")).alias("o"))
     )
+    n_chunks = task_count(values.sparkSession, values.count() if n_rows is None else n_rows)
     # The chunk numbers are stored with the rows, so a repeated task can't change them.
-    per_value = materialize(per_value.repartitionByRange("gene_id", "value").withColumn("chunk", F.spark_partition_id()))
+    per_value = per_value.repartitionByRange(n_chunks, "gene_id", "value").withColumn("chunk", F.spark_partition_id())
+    per_value = materialize(per_value)
     chunks = per_value.groupBy("gene_id", "chunk").agg(F.sum("o").alias("chunk_o"))
     earlier = Window.partitionBy("gene_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select("gene_id", "chunk", F.coalesce(F.sum("chunk_o").over(earlier), F.lit(0)).alias("before"))
@@ -107,7 +112,9 @@ def differential_expression(values: DataFrame, cohort: DataFrame, false_discover
     below = F.col("before") + F.coalesce(F.sum("o").over(within), F.lit(0))
     t = (F.col("c") + F.col("o")).cast("double")
     totals = (
-        per_value.join(chunks, ["gene_id", "chunk"])
+        # Ranges of chunks, as hashing would put several into one task.
+        per_value.repartitionByRange(n_chunks, "chunk")
+        .join(F.broadcast(chunks), ["gene_id", "chunk"])
         .withColumns({"wins": F.col("c") * (below + F.col("o") / 2), "ties": t * t * t - t})
         .groupBy("gene_id")
         .agg(

@@ -49,7 +49,8 @@ def analysis_ready_expression(spark: SparkSession, data_dir: str, output_dir: st
 def differential_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genes whose expression differs between cancer patients and all other patients."""
     cohort = C.cohort_patients(load_table(spark, data_dir, "patients"))
-    return M.differential_expression(_latest(spark, data_dir), cohort)
+    n_rows = load_table(spark, data_dir, "expression").count()
+    return M.differential_expression(_latest(spark, data_dir), cohort, n_rows=n_rows)
 
 
 def drug_response_markers(spark: SparkSession, data_dir: str) -> DataFrame:

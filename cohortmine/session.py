@@ -65,13 +65,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks of about ``TASK_ROWS`` hold ``n_rows``, but enough to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // TASK_ROWS))
+
+
 def together(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     """Bring rows of equal ``keys`` together, in tasks of about ``TASK_ROWS`` however many rows there are.
 
     Groups, windows and joins that need these keys together then shuffle nothing again.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(slots, -(-n_rows // TASK_ROWS)), *keys)
+    return df.repartition(task_count(df.sparkSession, n_rows), *keys)
 
 
 def output_root(spark: SparkSession) -> str:

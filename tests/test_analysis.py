@@ -12,6 +12,7 @@ import pytest
 
 from cohortmine import session
 from cohortmine.operators import applied_rules as A
+from cohortmine.operators import measurements
 from cohortmine.operators.itemsets import mine_itemsets
 from cohortmine.operators.measurements import check_measurements, latest_values
 from cohortmine.operators.modules import item_modules
@@ -170,3 +171,16 @@ def test_latest_values_sort_rows_once(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
     assert sorted((r.gene_id, r.measured_at, r.n_values, r.expression_value) for r in found.collect()) == [(1, t[1], 3, 9.0), (2, t[1], 2, 2.5)]
+
+
+def test_differential_expression_ranks_in_small_chunks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 15)
+    stored = []
+    monkeypatch.setattr(measurements, "materialize", lambda df: stored.append(session.materialize(df)) or stored[-1])
+    values = [(f"p{p}", g, float(p * 7 % 300 // g)) for p in range(300) for g in (1, 2)]
+    cohort = spark.createDataFrame([(f"p{p}",) for p in range(0, 300, 3)], "patient_id string")
+    found = measurements.differential_expression(spark.createDataFrame(values, "patient_id string, gene_id int, expression_value double"), cohort)
+    for r in found.collect():
+        a, b = ([v for p, g, v in values if g == r.gene_id and (int(p[1:]) % 3 == 0) == inside] for inside in (True, False))
+        assert r.superiority == pytest.approx(sum((x > y) + (x == y) / 2 for x in a for y in b) / len(a) / len(b))
+    assert max(r["count"] for r in stored[0].groupBy("chunk").count().collect()) <= 2 * 15
