@@ -51,12 +51,11 @@ def quantile_normalised(values: DataFrame) -> DataFrame:
     own = Window.partitionBy("subject")
     ranked = own.orderBy("value")
     rows = materialize(
-        rows.select(
-            "*",
-            F.count("*").over(own).cast("int").alias("size"),
-            F.row_number().over(ranked).alias("nth"),
-            (2 * F.rank().over(ranked) + F.count("*").over(Window.partitionBy("subject", "value")) - 2).alias("place"),
-        )
+        # One sort serves all: the sum of the ranks of the first and the last of equal values, up to
+        # which the count runs, and then the number of all values.
+        rows.withColumns(
+            {"nth": F.row_number().over(ranked), "place": F.rank().over(ranked) + F.count("*").over(ranked) - 1}
+        ).withColumn("size", F.count("*").over(own).cast("int"))
     )
     knots = rows.groupBy("size", "nth").agg(F.avg("value").alias("mean"), F.count("*").alias("n_subjects"))
     curves = knots.groupBy("size").agg(

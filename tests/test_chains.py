@@ -8,9 +8,11 @@ import random
 import numpy as np
 import pytest
 
+from cohortmine.operators import normalisation
 from cohortmine.operators.chains import target_chains
 from cohortmine.operators.normalisation import quantile_normalised
 from cohortmine.plans import analysis_jobs, cohort_jobs
+from cohortmine.session import materialize
 
 
 def follow(links: dict[int, int | None]) -> dict[int, tuple[list[int], str]]:
@@ -85,3 +87,16 @@ def test_normalised_expression(spark, data_root):
     found = analysis_jobs.normalised_expression(spark, os.path.join(data_root, "sf0.001"))
     assert found.columns == ["patient_id", "gene_id", "expression_value", "normalised_value"]
     check_normalised(found.collect())
+
+
+def test_quantile_normalisation_sorts_rows_once(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(normalisation, "materialize", noted)
+    rows = [(p, i, float(i // 2)) for p in "ab" for i in range(5)]
+    check_normalised(quantile_normalised(spark.createDataFrame(rows, "who string, what int, worth double")).collect())
+    assert plans[0].count("Sort [") == 1
