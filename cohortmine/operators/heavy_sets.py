top_expression_gene_sets: keep patients in place while searching gene sets

Symptom: the search for gene sets shuffled all patients again in every round, and once more for each 500 sets of a round.
Evidence: over 0.11 GB, 536 MB were shuffled, but only 170 MB of that brings the measurements of a patient together.
Fix: patients are dealt into parts once and stored; up to 20,000 sets are sent to the parts, more are shuffled as before. The gene table is broadcast, one row per gene.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2511 -> 1626 s, shuffle 5.67 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 65 -> 25 s, peak JVM execution memory of a task 211 -> 185 MB; at 6 GB of input CPU 8929 -> 8776 s, shuffle 34.31 -> 12.63 GB, spill 0.00 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 92 -> 30 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1032 -> 1143 s, shuffle 4.32 -> 2.03 GB, spill 0.20 -> 0.20 GB, read 1.24 -> 1.24 GB, longest task 75 -> 82 s, peak JVM execution memory of a task 1527 -> 1527 MB.

@@ -7,14 +7,16 @@ is held by ``m`` of the present subjects at least and adds at most the ``m`` lar
 bound is the best over ``m`` of what the remaining places can add.
 
 Totals and bounds of all extensions of a set add up over parts of the subjects, so a round
-counts all sets of one size part by part and Spark sums them.  A first pass that follows only
-the heaviest sets of each size finds a total that the result must reach, before the
-full search starts.
+counts all sets of one size part by part and Spark sums them.  Subjects are dealt into parts
+once, and the sets of each round, mostly few, are sent to them.  A first pass that follows
+only the heaviest sets of each size finds a total that the result must reach, before the full
+search starts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from cohortmine.session import materialize
 PART_SUBJECTS = 100_000
 CHUNK_ROWS = 20_000
 TASK_SETS = 500
+# Up to this many sets are sent along with every task; more are shuffled.
+SENT_SETS = 20_000
 # Up to this many subjects the bound is worked out for every number of them that may remain.
 FEW_SUBJECTS = 256
 # Sums may differ in their last digits when rows come in another order.
@@ -101,6 +105,18 @@ def _extender(n_items: int, max_size: int, goal: float):
     return extend
 
 
+def _with_sets(sets: pa.Table, n_shares: int, extend):
+    """``extend`` for tasks that get only subjects, whose rows all name one share of ``sets``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if found := list(batches):
+            subjects = pa.Table.from_batches(found)
+            own = sets.take(np.arange(subjects["share"][0].as_py(), sets.num_rows, n_shares))
+            yield from extend(subjects, own).to_batches()
+
+    return run
+
+
 def heaviest_itemsets(holdings: DataFrame, k: int = 100, max_size: int = 10) -> DataFrame:
     """The ``k`` sets of 1 to ``max_size`` items with the largest total, ties with the last included.
 
@@ -118,19 +134,27 @@ def heaviest_itemsets(holdings: DataFrame, k: int = 100, max_size: int = 10) ->
     items = materialize(items.withColumn("place", F.row_number().over(Window.orderBy("total", "item")) - 1))
     n_items, whole = items.agg(F.count("*"), F.sum("total")).first()
     pairs = F.sort_array(F.collect_list(F.struct("place", "amount")))
-    subjects = holdings.join(items.drop("total"), "item").groupBy("subject").agg(pairs.alias("pairs"))
-    n_parts = max(1, math.ceil(subjects.count() / PART_SUBJECTS))
-    part = F.pmod(F.xxhash64("subject"), F.lit(n_parts)).cast("int").alias("part")
-    subjects = materialize(subjects.select(part, F.col("pairs.place").alias("places"), F.col("pairs.amount").alias("amounts")))
+    # One row per item: small whatever the number of subjects.
+    subjects = holdings.join(F.broadcast(items.drop("total")), "item").groupBy("subject").agg(pairs.alias("pairs"))
+    n_parts = max(1, math.ceil(holdings.select("subject").distinct().count() / PART_SUBJECTS))
+    subjects = subjects.select(F.col("pairs.place").alias("places"), F.col("pairs.amount").alias("amounts"))
+    # Each part is stored as one partition, which later tasks read where it is.
+    subjects = materialize(subjects.repartition(n_parts).withColumn("part", F.spark_partition_id()))
 
     def extend(sets: DataFrame, n_sets: int, goal: float) -> DataFrame:
         shares = max(1, math.ceil(n_sets / TASK_SETS))
+        extender = _extender(n_items, max_size, goal / n_parts)
+        sums = [F.sum(c).alias(c) for c in ("n", "total", "bound")]
+        if n_sets <= SENT_SETS:
+            # A Cartesian product has one task per part and share, and shuffles neither.
+            numbers = subjects.sparkSession.range(0, shares, 1, shares).toDF("share").hint("shuffle_replicate_nl")
+            grown = subjects.crossJoin(numbers).mapInArrow(_with_sets(sets.toArrow(), shares, extender), _EXTENDED)
+            return grown.groupBy("places", "last").agg(*sums)
         share = F.pmod(F.xxhash64("places", "last"), F.lit(shares)).cast("int").alias("share")
         dealt = sets.select("places", "last", share, F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))).alias("part"))
         copies = subjects.select("*", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"))
         grown = copies.groupBy("part", "share").cogroup(dealt.groupBy("part", "share"))
-        grown = grown.applyInArrow(_extender(n_items, max_size, goal / n_parts), _EXTENDED)
-        sums = [F.sum(c).alias(c) for c in ("n", "total", "bound")]
+        grown = grown.applyInArrow(extender, _EXTENDED)
         return grown.groupBy("places", "last").agg(*sums)
 
     def reached(totals: DataFrame) -> float:

@@ -10,6 +10,7 @@ import pytest
 
 from cohortmine.operators import heavy_sets, similar_sets
 from cohortmine.plans import analysis_jobs, cohort_jobs
+from cohortmine.session import materialize
 
 
 def heaviest(holdings: dict[str, dict[int, float]], k: int, max_size: int) -> dict[tuple, tuple[int, float]]:
@@ -23,7 +24,7 @@ def heaviest(holdings: dict[str, dict[int, float]], k: int, max_size: int) -> di
     return {s: v for s, v in totals.items() if v[1] >= least}
 
 
-@pytest.mark.parametrize("limits", [{}, {"PART_SUBJECTS": 9, "TASK_SETS": 4}, {"FEW_SUBJECTS": 0, "CHUNK_ROWS": 5}])
+@pytest.mark.parametrize("limits", [{}, {"PART_SUBJECTS": 9, "TASK_SETS": 4}, {"PART_SUBJECTS": 9, "TASK_SETS": 4, "SENT_SETS": 0}, {"FEW_SUBJECTS": 0, "CHUNK_ROWS": 5}])
 @pytest.mark.parametrize("k,max_size,step", [(12, 4, 0.01), (7, 10, 5.0)])
 def test_heaviest_sets_match_brute_force(spark, many_partitions, monkeypatch, limits, k, max_size, step):
     for name, value in limits.items():
@@ -51,6 +52,23 @@ def test_fewer_sets_than_asked_for(spark):
     assert heavy_sets.heaviest_itemsets(table.limit(0)).collect() == []
 
 
+def test_set_search_does_not_shuffle_subjects(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(heavy_sets, "materialize", noted)
+    monkeypatch.setattr(heavy_sets, "PART_SUBJECTS", 2)
+    monkeypatch.setattr(heavy_sets, "TASK_SETS", 1)
+    table = spark.createDataFrame([(p, i, 1.0 + i) for p in "abcde" for i in range(3)], "who string, what int, worth double")
+    found = heavy_sets.heaviest_itemsets(table, 3).collect()
+    assert {tuple(r.itemset): (r.n_subjects, r.total) for r in found} == {(0, 1, 2): (5, 30.0), (1, 2): (5, 25.0), (0, 2): (5, 20.0)}
+    reads = [plan.split("MapInArrow")[1] for plan in plans if "MapInArrow" in plan]
+    assert reads and not any("Exchange" in read for read in reads)
+
+
 def test_top_expression_counts_whole_sets(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     baskets = [set(r.genes) for r in cohort_jobs.patient_gene_baskets(spark, data_dir).collect()]
