normalised_expression: look up common values without shuffling measurements

Symptom: after the common curve was known, all measurements were shuffled and sorted again just to fetch their normalised value from it.
Evidence: over 0.11 GB, 365 MB were shuffled; 193 MB of that was this last join with a table that has one row per place in a patient's order.
Fix: that table is broadcast if it has at most 200,000 rows. It grows with the genes measured, not with the patients; a larger one is joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 856 -> 789 s, shuffle 3.88 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3932 -> 3696 s, shuffle 23.96 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.75 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 793 -> 716 s, shuffle 3.25 -> 1.75 GB, spill 0.21 -> 0.21 GB, read 1.24 -> 1.24 GB, longest task 79 -> 66 s, peak JVM execution memory of a task 1527 -> 1527 MB.

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmine.operators.itemsets import maybe_broadcast
 from cohortmine.session import materialize
 
 
@@ -66,6 +67,8 @@ def quantile_normalised(values: DataFrame) -> DataFrame:
     counts = {row["size"]: row["n_subjects"] for row in curves.select("size", "n_subjects").collect()}
     summed = curves.mapInPandas(_at_all_places(sorted(counts)), "size int, place long, total double")
     common = summed.groupBy("size", "place").agg((F.sum("total") / F.lit(float(sum(counts.values()) or 1))).alias("normalised"))
+    # One row per place: their number grows with the items of a subject, not with the subjects.
+    common = maybe_broadcast(common, sum(2 * size - 1 for size in counts))
     return rows.join(common, ["size", "place"]).select(
         F.col("subject").alias(subject), F.col("item").alias(item), F.col("value").alias(value), "normalised"
     )

@@ -10,6 +10,7 @@ import pytest
 
 from cohortmine.operators import normalisation
 from cohortmine.operators.chains import target_chains
+from cohortmine.operators.itemsets import maybe_broadcast
 from cohortmine.operators.normalisation import quantile_normalised
 from cohortmine.plans import analysis_jobs, cohort_jobs
 from cohortmine.session import materialize
@@ -100,3 +101,13 @@ def test_quantile_normalisation_sorts_rows_once(spark, monkeypatch):
     rows = [(p, i, float(i // 2)) for p in "ab" for i in range(5)]
     check_normalised(quantile_normalised(spark.createDataFrame(rows, "who string, what int, worth double")).collect())
     assert plans[0].count("Sort [") == 1
+
+
+@pytest.mark.parametrize("limit,n_shuffled", [(200_000, 0), (3, 1)])
+def test_quantile_normalisation_shuffles_rows_only_for_many_places(spark, monkeypatch, limit, n_shuffled):
+    monkeypatch.setattr(normalisation, "maybe_broadcast", lambda df, n_rows: maybe_broadcast(df, n_rows, limit))
+    rows = [(p, i, float(i // 2)) for p in "ab" for i in range(5)] + [("b", 5, None), (None, 1, 3.0)]
+    found = quantile_normalised(spark.createDataFrame(rows, "who string, what int, worth double"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == n_shuffled
+    check_normalised(found.collect())
