differential_expression: shuffle values once to rank them

Symptom: after cleaning, all values were shuffled three more times: to count equal ones, to put them in order and to rank them.
Evidence: over 0.11 GB, 575 MB were written to shuffles and 714 MB read; 170 MB of each brings the measurements of a patient together.
Fix: one shuffle into ranges of gene and value serves all three steps, and each task adds up the ranks of its own range. Equal values are no longer combined before this shuffle.
Effect: at 1 GB of input CPU 1308 -> 1286 s, shuffle 5.47 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 604 -> 185 MB; at 6 GB of input CPU 6428 -> 5648 s, shuffle 30.95 -> 17.82 GB, spill 0.00 -> 0.00 GB, read 6.78 -> 6.78 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1248 -> 1044 s, shuffle 4.24 -> 2.60 GB, spill 0.20 -> 0.20 GB, read 1.24 -> 1.24 GB, longest task 84 -> 77 s, peak JVM execution memory of a task 1627 -> 1527 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql.types import DoubleType
 
 from cohortmine.functions.columns import STRONG_THRESHOLD, decimal_int, row_count
 from cohortmine.operators.itemsets import maybe_broadcast
-from cohortmine.session import materialize, task_count, together
+from cohortmine.session import in_ranges, materialize, together
 
 
 def check_measurements(expression: DataFrame, patients: DataFrame, genes: DataFrame) -> DataFrame:
@@ -81,6 +82,22 @@ def _two_sided_p(z: pd.Series) -> pd.Series:
     return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)))
 
 
+_RANK_SUMS = "gene_id int, batch int, c long, o long, wins double, ties double, n_distinct long"
+
+
+def _rank_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sums per gene over each batch of its distinct values, which come in ascending order.
+
+    ``c`` cohort patients and ``o`` others have a value; ``wins`` counts the others of the batch that cohort
+    patients are above, ties half.
+    """
+    for number, rows in enumerate(batches):
+        below = rows.groupby("gene_id")["o"].cumsum() - rows["o"]
+        t = (rows["c"] + rows["o"]).astype(float)
+        rows = rows.assign(wins=rows["c"] * (below + rows["o"] / 2), ties=t * t * t - t, n_distinct=1)
+        yield rows.groupby("gene_id", as_index=False).sum().assign(batch=number)
+
+
 def differential_expression(
     values: DataFrame, cohort: DataFrame, false_discovery_rate: float = 0.05, n_rows: int | None = None
 ) -> DataFrame:
@@ -96,33 +113,29 @@ def differential_expression(
     ``n_rows``, about how many, is counted if not given.
     """
     members = cohort.select("patient_id", F.lit(1).alias("in_cohort")).distinct()
+    rows = values.where(F.col("gene_id").isNotNull()).join(members, "patient_id", "left")
+    rows = rows.select("gene_id", F.col("expression_value").alias("value"), "in_cohort")
+    n_rows = values.count() if n_rows is None else n_rows
     per_value = (
-        values.join(members, "patient_id", "left")
-        .groupBy("gene_id", F.col("expression_value").alias("value"))
+        # Chunks of half the usual size, as a task groups its rows and then sorts the groups.
+        in_ranges(rows, 2 * n_rows, "gene_id", "value")
+        .groupBy("gene_id", "value")
         .agg(F.count("in_cohort").alias("c"), (row_count() - F.count("in_cohort")).alias("o"))
+        .sortWithinPartitions("gene_id", "value")
     )
-    n_chunks = task_count(values.sparkSession, values.count() if n_rows is None else n_rows)
-    # The chunk numbers are stored with the rows, so a repeated task can't change them.
-    per_value = per_value.repartitionByRange(n_chunks, "gene_id", "value").withColumn("chunk", F.spark_partition_id())
-    per_value = materialize(per_value)
-    chunks = per_value.groupBy("gene_id", "chunk").agg(F.sum("o").alias("chunk_o"))
-    earlier = Window.partitionBy("gene_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select("gene_id", "chunk", F.coalesce(F.sum("chunk_o").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("gene_id", "chunk").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("before") + F.coalesce(F.sum("o").over(within), F.lit(0))
-    t = (F.col("c") + F.col("o")).cast("double")
+    # The chunk numbers are stored with the sums, so a repeated task can't change them.
+    sums = per_value.select("gene_id", "c", "o").mapInPandas(_rank_sums, _RANK_SUMS)
+    sums = materialize(sums.withColumn("chunk", F.spark_partition_id()))
+    earlier = Window.partitionBy("gene_id").orderBy("chunk", "batch").rowsBetween(Window.unboundedPreceding, -1)
     totals = (
-        # Ranges of chunks, as hashing would put several into one task.
-        per_value.repartitionByRange(n_chunks, "chunk")
-        .join(F.broadcast(chunks), ["gene_id", "chunk"])
-        .withColumns({"wins": F.col("c") * (below + F.col("o") / 2), "ties": t * t * t - t})
+        sums.withColumn("below", F.coalesce(F.sum("o").over(earlier), F.lit(0)))
         .groupBy("gene_id")
         .agg(
             F.sum("c").alias("n_cohort"),
             F.sum("o").alias("n_other"),
-            F.sum("wins").alias("wins"),
+            F.sum(F.col("wins") + F.col("c") * F.col("below")).alias("wins"),
             F.sum("ties").alias("ties"),
-            row_count().alias("n_distinct"),
+            F.sum("n_distinct").alias("n_distinct"),
         )
         .where("n_cohort > 0 AND n_other > 0")
     )

@@ -78,6 +78,15 @@ def together(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     return df.repartition(task_count(df.sparkSession, n_rows), *keys)
 
 
+def in_ranges(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Bring rows into ascending ranges of ``keys``, one for each task of about ``TASK_ROWS``.
+
+    Spark reads the rows twice, first to choose the ranges, so they are stored instead of worked out twice.
+    Groups by these keys then shuffle nothing again.
+    """
+    return materialize(df).repartitionByRange(task_count(df.sparkSession, n_rows), *keys)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and reports by default."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

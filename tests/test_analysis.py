@@ -184,3 +184,26 @@ def test_differential_expression_ranks_in_small_chunks(spark, monkeypatch):
         a, b = ([v for p, g, v in values if g == r.gene_id and (int(p[1:]) % 3 == 0) == inside] for inside in (True, False))
         assert r.superiority == pytest.approx(sum((x > y) + (x == y) / 2 for x in a for y in b) / len(a) / len(b))
     assert max(r["count"] for r in stored[0].groupBy("chunk").count().collect()) <= 2 * 15
+    assert max(r["sum(n_distinct)"] for r in stored[0].groupBy("chunk").sum("n_distinct").collect()) <= 2 * 15
+
+
+def test_differential_expression_shuffles_values_once(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return session.materialize(df)
+
+    monkeypatch.setattr(measurements, "materialize", noted)
+    infinite = float("inf")
+    # One value that most patients share, a repeated row, a gene of one value, one of a single group and a missing id.
+    rows = [(f"p{p}", 1, 0.0 if p % 5 else float(p)) for p in range(40)] + [("p0", 1, infinite), ("p1", 1, -infinite), ("p2", 1, 0.0), ("p2", 1, 0.0)]
+    rows += [(f"p{p}", 2, 7.0) for p in range(6)] + [("p0", 3, 1.0), ("p1", None, 1.0), (None, 1, 3.0)]
+    values = spark.createDataFrame(rows, "patient_id string, gene_id int, expression_value double")
+    cohort = spark.createDataFrame([(f"p{p}",) for p in range(0, 40, 3)] * 2, "patient_id string")
+    found = {r.gene_id: r for r in measurements.differential_expression(values, cohort).collect()}
+    assert plans[0].count("Exchange") == 1 and "Exchange rangepartitioning" in plans[0]
+    assert found.keys() == {1, 2} and (found[2].superiority, found[2].z) == (0.5, 0.0)
+    a, b = ([v for p, g, v in rows if g == 1 and (p is not None and int(p[1:]) % 3 == 0) == inside] for inside in (True, False))
+    assert (found[1].n_cohort, found[1].n_other) == (len(a), len(b))
+    assert found[1].superiority == pytest.approx(sum((x > y) + (x == y) / 2 for x in a for y in b) / len(a) / len(b))
